@@ -16,7 +16,7 @@ from roadlake.contract import (
     TIMESTAMP_FIELDS,
 )
 from roadlake.functions.columns import key_hash, payload_field
-from roadlake.operators.dedup import VERSION_ORDER, exclude_source_files
+from roadlake.operators.dedup import exclude_source_files, version_order
 from roadlake.operators.staging import loaded_batches
 
 
@@ -156,7 +156,7 @@ def version_changes(silver: DataFrame) -> DataFrame:
     before the shuffle; the version count is a separate hash aggregation.
     """
     rows = exclude_source_files(silver).withColumn("_k", key_hash(NATURAL_KEY))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_k").orderBy(*VERSION_ORDER))).where(
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_k").orderBy(*version_order()))).where(
         F.col("_rank") <= 2
     )
     versions = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= 2)
@@ -266,7 +266,7 @@ def site_registry(raw: DataFrame, ledger: DataFrame) -> DataFrame:
         F.col("id_meetlocatie").isNotNull()
     )
     ranked = rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("id_meetlocatie").orderBy(*VERSION_ORDER))
+        "_rank", F.row_number().over(Window.partitionBy("id_meetlocatie").orderBy(*version_order()))
     ).where(F.col("_rank") == 1)
     return ranked.select(
         "id_meetlocatie",

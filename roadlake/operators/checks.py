@@ -7,7 +7,7 @@ column, so a relation is scanned a handful of times however many tests it has.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,8 @@ class TableChecks:
     not_null: Sequence[str] = ()
     unique: Sequence[str] = ()
     accepted: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    # name -> predicate that is true on a violating row
-    row_tests: Mapping[str, Column] = field(default_factory=dict)
+    # name -> builder of a predicate that is true on a violating row
+    row_tests: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     # (column, parent relation name, parent column) foreign keys
     relationships: Sequence[tuple[str, str, str]] = ()
 
@@ -102,7 +102,7 @@ SUITE: dict[str, TableChecks] = {
         ),
         unique=("bronze_record_id",),
         accepted={"kwaliteitsstatus": QUALITY_STATUSES},
-        row_tests={"period_order": period_order_violation()},
+        row_tests={"period_order": period_order_violation},
     ),
     "site_profile": TableChecks(not_null=("id_meetlocatie", "ndw_index")),
     "status_profile": TableChecks(not_null=("meetdatum", "kwaliteitsstatus")),
@@ -117,12 +117,12 @@ SUITE: dict[str, TableChecks] = {
             "kwaliteitsstatus",
         ),
         unique=("gold_record_id",),
-        row_tests={"total_flag": total_flag_violation(), "no_test_file": test_file_violation()},
+        row_tests={"total_flag": total_flag_violation, "no_test_file": test_file_violation},
     ),
     "daily_totals": TableChecks(not_null=("meetdatum", "id_meetlocatie")),
     "daily_by_category": TableChecks(
         not_null=("meetdatum", "id_meetlocatie", "voertuigcategorie"),
-        row_tests={"no_total": total_row_violation()},
+        row_tests={"no_total": total_row_violation},
     ),
     "daily_quality": TableChecks(not_null=("meetdatum",), unique=("meetdatum",)),
 }
@@ -153,7 +153,7 @@ def run_checks(
     for c, values in checks.accepted.items():
         single.append(("accepted_values", c, F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*values))))
     for name, violation in checks.row_tests.items():
-        single.append((name, "", F.count_if(F.coalesce(violation, F.lit(False)))))
+        single.append((name, "", F.count_if(F.coalesce(violation(), F.lit(False)))))
     parts: list[DataFrame] = []
     if single:
         agg = df.agg(*(expr.alias(f"_t{i}") for i, (_, _, expr) in enumerate(single)))

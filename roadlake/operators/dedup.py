@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadlake.contract import NATURAL_KEY, TEST_EXPORT_NAME
 from roadlake.functions.columns import is_total, key_hash, minutes_between
+from roadlake.operators.sql import layer_sql
 
 FACT_COLUMNS = (
     "gold_record_id",
@@ -51,12 +52,13 @@ FACT_COLUMNS = (
     "traffic_flow_deviation_exclusions",
 )
 
-# Version order: the first row in this order is the current version.
-VERSION_ORDER = (
-    F.col("batch_ingestietijdstip").desc_nulls_last(),
-    F.col("source_row_number").desc_nulls_last(),
-    F.col("batch_id").desc_nulls_last(),
-)
+def version_order() -> tuple[Column, ...]:
+    """Version order: the first row in this order is the current version."""
+    return (
+        F.col("batch_ingestietijdstip").desc_nulls_last(),
+        F.col("source_row_number").desc_nulls_last(),
+        F.col("batch_id").desc_nulls_last(),
+    )
 
 
 def natural_key_hash(cols: Sequence[str] = NATURAL_KEY) -> Column:
@@ -69,11 +71,11 @@ def exclude_source_files(df: DataFrame, names: Sequence[str] = (TEST_EXPORT_NAME
     return df.where(~F.coalesce(F.col("bron_bestandsnaam").isin(*names), F.lit(False)))
 
 
-def version_rank(key: Sequence[str] = NATURAL_KEY, order: Sequence[Column] = VERSION_ORDER) -> Column:
-    return F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+def version_rank(key: Sequence[str] = NATURAL_KEY, order: Sequence[Column] | None = None) -> Column:
+    return F.row_number().over(Window.partitionBy(*key).orderBy(*(order or version_order())))
 
 
-def latest_version(df: DataFrame, key: Sequence[str] = NATURAL_KEY, order: Sequence[Column] = VERSION_ORDER) -> DataFrame:
+def latest_version(df: DataFrame, key: Sequence[str] = NATURAL_KEY, order: Sequence[Column] | None = None) -> DataFrame:
     """One row per key: the first in ``order``. NULL key values are equal.
 
     ``row_number() == 1`` is planned with a partial top-1 (WindowGroupLimit)
@@ -104,3 +106,15 @@ def hourly_fact(silver: DataFrame) -> DataFrame:
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
     """Delete-then-insert: rows of ``delta`` replace rows of ``target`` with the same key."""
     return target.join(delta.select(*key).distinct(), list(key), "left_anti").unionByName(delta)
+
+
+HOURLY_FACT_SQL = layer_sql(
+    """SELECT gold_record_id, bronze_record_id, batch_id, source_row_number, bron_object_key, bron_bestandsnaam,
+         batch_ingestietijdstip, id_meetlocatie, ndw_index, start_meetperiode, eind_meetperiode, meetdatum, meetuur,
+         meetduur_minuten, is_volledig_uur, rijstrook_rijbaan, voertuigcategorie, is_totaalverkeer, gem_intensiteit,
+         gem_snelheid, gewogen_gem_snelheid, waarnemingen_intensiteit, waarnemingen_snelheid,
+         gebruikte_minuten_intensiteit, gebruikte_minuten_snelheid, intensiteit_bruikbaar, snelheid_bruikbaar,
+         kwaliteitsstatus, data_error_intensiteit, data_error_snelheid, technical_exclusion,
+         traffic_flow_deviation_exclusions
+       FROM fact_flags"""
+)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import calendar_columns, count_where, exact_mean, percentage, sum_where
+from roadlake.operators.sql import layer_sql
 
 DAILY_TOTAL_KEY = ("meetdatum", "id_meetlocatie", "ndw_index", "rijstrook_rijbaan")
 DAILY_CATEGORY_KEY = DAILY_TOTAL_KEY + ("voertuigcategorie",)
@@ -181,3 +182,8 @@ def daily_quality(fact: DataFrame) -> DataFrame:
         }
     )
     return agg.select(*DAILY_QUALITY_COLUMNS)
+
+
+DAILY_TOTALS_SQL = layer_sql("SELECT * FROM daily_totals")
+DAILY_BY_CATEGORY_SQL = layer_sql("SELECT * FROM daily_by_category")
+DAILY_QUALITY_SQL = layer_sql("SELECT * FROM daily_quality")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import count_where
+from roadlake.operators.sql import layer_sql
 from roadlake.operators.staging import STAGING_COLUMNS
 
 SILVER_COLUMNS = STAGING_COLUMNS + (
@@ -117,3 +118,35 @@ def required_field_violations(silver: DataFrame, fields: tuple[str, ...] = REQUI
     return silver.where(any_missing).select(
         "bronze_record_id", "batch_id", "source_row_number", F.explode(missing).alias("field")
     )
+
+
+SILVER_MEASUREMENTS_SQL = layer_sql("SELECT * FROM silver")
+
+SITE_PROFILE_SQL = layer_sql(
+    """SELECT id_meetlocatie, ndw_index,
+         min(start_meetperiode) AS eerste_meetperiode, max(eind_meetperiode) AS laatste_meetperiode,
+         count(*) AS aantal_records, count(*) FILTER (WHERE kwaliteitsstatus = 'bruikbaar') AS aantal_bruikbare_records,
+         count(DISTINCT rijstrook_rijbaan) AS aantal_rijstrookwaarden, count(DISTINCT voertuigcategorie) AS aantal_voertuigcategorieen
+       FROM silver GROUP BY id_meetlocatie, ndw_index"""
+)
+
+STATUS_PROFILE_SQL = layer_sql(
+    """SELECT meetdatum, kwaliteitsstatus, count(*) AS aantal_records,
+         count(*) FILTER (WHERE intensiteit_bruikbaar) AS aantal_intensiteit_bruikbaar,
+         count(*) FILTER (WHERE snelheid_bruikbaar) AS aantal_snelheid_bruikbaar,
+         count(*) FILTER (WHERE voertuigcategorie IS NULL) AS aantal_zonder_voertuigcategorie,
+         count(*) FILTER (WHERE traffic_flow_deviation_exclusions IS NOT NULL) AS aantal_met_verkeersafwijking
+       FROM silver GROUP BY meetdatum, kwaliteitsstatus"""
+)
+
+PERIOD_ORDER_VIOLATIONS_SQL = layer_sql(
+    """SELECT bronze_record_id, batch_id, source_row_number, id_meetlocatie, start_meetperiode, eind_meetperiode
+       FROM silver WHERE start_meetperiode >= eind_meetperiode"""
+)
+
+REQUIRED_FIELD_VIOLATIONS_SQL = layer_sql(
+    """SELECT bronze_record_id, batch_id, source_row_number, 'id_meetlocatie' AS field FROM silver WHERE id_meetlocatie IS NULL
+       UNION ALL SELECT bronze_record_id, batch_id, source_row_number, 'ndw_index' FROM silver WHERE ndw_index IS NULL
+       UNION ALL SELECT bronze_record_id, batch_id, source_row_number, 'start_meetperiode' FROM silver WHERE start_meetperiode IS NULL
+       UNION ALL SELECT bronze_record_id, batch_id, source_row_number, 'eind_meetperiode' FROM silver WHERE eind_meetperiode IS NULL"""
+)

@@ -22,6 +22,7 @@ from roadlake.contract import (
     TIMESTAMP_FIELDS,
 )
 from roadlake.functions.columns import has_token, lineage_key, non_negative, payload_field
+from roadlake.operators.sql import layer_sql
 
 LINEAGE_COLUMNS = (
     "bron_object_key",
@@ -131,3 +132,6 @@ def staging_view(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     narrow and flat, so the deduplication is a hash aggregation.
     """
     return staging_rows(raw, ledger).distinct()
+
+
+STAGING_VIEW_SQL = layer_sql("SELECT * FROM staged")
