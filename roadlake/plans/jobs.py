@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlake.operators import analytics, approx, audits, graph, learning, metrics, quality
 from roadlake.operators.staging import staging_view as _staging_view
+from roadlake.plans import ingest, store
 from roadlake.plans.layers import layers_for
 from roadlake.session import prepare
-from roadlake.sources.tables import read_inputs
+from roadlake.sources import deliveries
+from roadlake.sources.tables import read_deliveries, read_inputs
 
 # Dashboard defaults: the documented use is one site and lane.
 DASHBOARD_SITE = "MX00_HUB_0001ra"
@@ -259,3 +261,65 @@ def speed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_code_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.error_code_classifier(_published(spark, data_dir, "hourly_fact"))
 
+
+
+# -- deliveries and the bronze load ------------------------------------------------
+
+
+def _parsed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every delivered file once and keep the result as a written table."""
+    files = read_deliveries(prepare(spark), data_dir)
+    path = f"{store.new_run_folder(spark, 'parsed_deliveries')}/parsed"
+    with deliveries.one_file_per_batch(spark):
+        store.write_table(deliveries.parse_deliveries(files), path)
+    return store.read_table(spark, path, deliveries.PARSED_SCHEMA)
+
+
+def delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.delivery_records(_parsed_deliveries(spark, data_dir))
+
+
+def delivery_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.shape_check(_parsed_deliveries(spark, data_dir))
+
+
+def delivery_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.fingerprints(read_deliveries(prepare(spark), data_dir))
+
+
+def delivery_admission(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = read_inputs(prepare(spark), data_dir)
+    files = read_deliveries(spark, data_dir)
+    return ingest.admission(files, inputs.ledger, inputs.raw).select("object_key", "action", "batch_id", "resume_after")
+
+
+def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = read_inputs(prepare(spark), data_dir)
+    return ingest.resume_points(inputs.ledger, inputs.raw)
+
+
+def batch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = read_inputs(prepare(spark), data_dir)
+    return ingest.batch_state_report(inputs.ledger)
+
+
+def raw_layer(spark: SparkSession, data_dir: str, purpose: str) -> tuple[ingest.RawLayer, str]:
+    """A raw layer over the given ledger and raw rows with a fresh folder for what a run appends."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    folder = store.new_run_folder(spark, purpose)
+    return ingest.RawLayer(spark, inputs.ledger, inputs.raw, f"{folder}/bronze"), folder
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all delivered files into the ledger and raw rows (appended to a fresh folder)."""
+    layer, folder = raw_layer(spark, data_dir, "bronze_ingest")
+    files = read_deliveries(spark, data_dir)
+    return ingest.bronze_ingest(spark, files, layer, f"{folder}/run1")
+
+
+def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load twice over the same files; the second run must add nothing twice."""
+    layer, folder = raw_layer(spark, data_dir, "bronze_ingest_restart")
+    files = read_deliveries(spark, data_dir)
+    ingest.bronze_ingest(spark, files, layer, f"{folder}/run1")
+    return ingest.bronze_ingest(spark, files, layer, f"{folder}/run2")

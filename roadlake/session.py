@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Runtime settings that change results if left at other values.
@@ -28,9 +33,33 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _PLAN_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    ship_library(spark)
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Steps that run Python on executors (file parsing, stateful streaming)
+    refer to functions of this package; the package is zipped once and added
+    with ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = os.path.join(tempfile.mkdtemp(prefix="roadlake-lib-"), "roadlake.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(package.parent).as_posix())
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
