@@ -96,11 +96,15 @@ def period_flags(df: DataFrame) -> DataFrame:
     )
 
 
+def fact_rows(silver: DataFrame) -> DataFrame:
+    """Graded rows in the shape of the fact (test export dropped), before deduplication."""
+    rows = exclude_source_files(silver).withColumn("gold_record_id", natural_key_hash())
+    return period_flags(rows).select(*FACT_COLUMNS)
+
+
 def hourly_fact(silver: DataFrame) -> DataFrame:
     """The 32-column current fact for all categories, partial and unusable periods included."""
-    current = latest_version(exclude_source_files(silver))
-    current = current.withColumn("gold_record_id", natural_key_hash())
-    return period_flags(current).select(*FACT_COLUMNS)
+    return latest_version(fact_rows(silver))
 
 
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:

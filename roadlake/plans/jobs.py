@@ -7,11 +7,12 @@ session's checkpoint folder and reused by later jobs of the same inputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadlake.operators import analytics, approx, audits, graph, learning, metrics, quality
+from roadlake.operators import analytics, approx, audits, dedup, graph, learning, metrics, quality
 from roadlake.operators.staging import staging_view as _staging_view
-from roadlake.plans import ingest, store
-from roadlake.plans.layers import layers_for
+from roadlake.plans import build, incremental, ingest, store
+from roadlake.plans.layers import BUILD_ORDER, Layers, layers_for
 from roadlake.session import prepare
 from roadlake.sources import deliveries
 from roadlake.sources.tables import read_deliveries, read_inputs
@@ -323,3 +324,136 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_deliveries(spark, data_dir)
     ingest.bronze_ingest(spark, files, layer, f"{folder}/run1")
     return ingest.bronze_ingest(spark, files, layer, f"{folder}/run2")
+
+
+# -- incremental builds ----------------------------------------------------------------
+
+
+def _lake(spark: SparkSession, purpose: str) -> incremental.IncrementalLake:
+    return incremental.IncrementalLake(spark, f"{store.new_run_folder(spark, purpose)}/lake")
+
+
+def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built up to the lower-median registration time, then brought up to date incrementally."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    lake = _lake(spark, "silver_incremental")
+    cutoff = incremental.lower_median_registration(inputs.ledger)
+    lake.silver_incremental(inputs.raw, incremental.ledger_as_of(inputs.ledger, cutoff))
+    lake.silver_incremental(inputs.raw, inputs.ledger)
+    lake.silver_incremental(inputs.raw, inputs.ledger)
+    return lake.silver()
+
+
+def _gold_incremental_lake(spark: SparkSession, data_dir: str) -> incremental.IncrementalLake:
+    inputs = read_inputs(prepare(spark), data_dir)
+    lake = _lake(spark, "gold_incremental")
+    cutoff = incremental.lower_median_registration(inputs.ledger)
+    lake.build_from(inputs.raw, incremental.ledger_as_of(inputs.ledger, cutoff))
+    lake.build_from(inputs.raw, inputs.ledger)
+    lake.build_from(inputs.raw, inputs.ledger)
+    return lake
+
+
+def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and daily tables built up to a cutoff, then refreshed with the later batches; returns the fact."""
+    return _gold_incremental_lake(spark, data_dir).fact()
+
+
+def date_range_backfill(spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-03-31") -> DataFrame:
+    """Rebuild the fact and daily tables of one date range from silver; returns daily totals."""
+    import datetime as dt
+
+    inputs = read_inputs(prepare(spark), data_dir)
+    lake = _lake(spark, "date_range_backfill")
+    lake.build_from(inputs.raw, inputs.ledger)
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    lake.fact_table.clear([{"meetdatum": d} for d in dates])
+    lake.recompute_dates(dates, [r["batch_id"] for r in incremental.loaded_batch_ids(inputs.ledger).collect()])
+    cols = ["meetdatum", "id_meetlocatie", "ndw_index", "rijstrook_rijbaan", "aantal_geleverde_tijdvakken",
+            "som_uurintensiteit", "snelheid_gewogen_teller", "snelheid_gewicht", "dekking_intensiteit_pct"]
+    return lake.daily_totals().select(*cols)
+
+
+def batch_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the last loaded (non-test) batch from built layers; returns the updated fact."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    lake = _lake(spark, "batch_retraction")
+    lake.build_from(inputs.raw, inputs.ledger)
+    batch = incremental.latest_non_test_batch(inputs.ledger)
+    if batch is None:
+        return lake.fact()
+    ledger = incremental.withdraw(inputs.ledger, batch)
+    lake.gold_incremental(ledger)
+    lake.remove_from_silver([batch])
+    return lake.fact()
+
+
+def fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly fact as it stood at the lower-median registration time of the loaded batches."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    cutoff = incremental.lower_median_registration(inputs.ledger)
+    silver = layers_for(spark, data_dir).silver()
+    if cutoff is not None:
+        silver = silver.where(F.unix_micros("batch_ingestietijdstip") <= cutoff)
+    return dedup.hourly_fact(silver)
+
+
+def batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay loaded batches one at a time through the incremental builds, checking
+    each step against a full rebuild; returns the final fact."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    lake = _lake(spark, "batch_replay")
+    order = (
+        inputs.ledger.where(F.col("status") == "loaded")
+        .orderBy("ingestietijdstip", "batch_id")
+        .select("batch_id", F.unix_micros("ingestietijdstip").alias("t"))
+        .collect()
+    )
+    silver_all = layers_for(spark, data_dir).silver()
+    seen: list[str] = []
+    for row in order:
+        seen.append(row["batch_id"])
+        ledger = inputs.ledger.withColumn(
+            "status",
+            F.when(F.col("batch_id").isin(*seen), F.col("status")).when(F.col("status") == "loaded", F.lit("loading")).otherwise(F.col("status")),
+        )
+        lake.build_from(inputs.raw, ledger)
+        expected = dedup.hourly_fact(silver_all.where(F.col("batch_id").isin(*seen)))
+        if incremental.frame_fingerprint(lake.fact()) != incremental.frame_fingerprint(expected.select(*lake.fact_columns)):
+            raise AssertionError(f"incremental fact differs from a full rebuild after batch {row['batch_id']}")
+    return lake.fact()
+
+
+# -- full build, checks and the scheduled refresh ------------------------------------------
+
+
+def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test all layers in order into a fresh folder; returns the build report."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    folder = store.new_run_folder(spark, "full_build")
+    layers = Layers(spark, inputs, f"{folder}/layers", reuse=False)
+    return build.full_build(spark, layers, f"{folder}/build_report")
+
+
+def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 42 data tests over the raw tables and the built layers; results are stored."""
+    layers = layers_for(spark, data_dir)
+    relations = ["ingest_batches", "raw_records"] + list(BUILD_ORDER)
+    results = build.check_suite(
+        {r: (layers.inputs.ledger if r == "ingest_batches" else layers.inputs.raw if r == "raw_records" else layers.table(r)) for r in relations},
+        layers.inputs.ledger,
+    )
+    path = f"{store.new_run_folder(spark, 'check_suite')}/results"
+    store.write_table(results.coalesce(1), path)
+    return spark.read.parquet(path)
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From new deliveries to refreshed daily totals: the layers are first built
+    from the current ledger and raw rows, then one scheduled refresh runs."""
+    layer, folder = raw_layer(spark, data_dir, "end_to_end_refresh")
+    lake = incremental.IncrementalLake(spark, f"{folder}/lake")
+    lake.build_from(layer.raw(), layer.ledger())
+    files = read_deliveries(spark, data_dir)
+    return build.refresh(spark, files, layer, lake, f"{folder}/refresh")
