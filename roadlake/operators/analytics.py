@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import ratio_double
+from roadlake.operators.sql import layer_sql
 
 SERIES = ("id_meetlocatie", "ndw_index", "rijstrook_rijbaan")
 
@@ -264,3 +265,74 @@ def flow_anomalies(fact: DataFrame, min_rows: int = 8, threshold: float = 3.0) -
         "gem_intensiteit",
         z.alias("z"),
     )
+
+
+HOUR_OF_DAY_PROFILE_SQL = layer_sql(
+    """SELECT id_meetlocatie, ndw_index, meetuur,
+         count(*) FILTER (WHERE intensiteit_bruikbaar) AS flow_hours,
+         avg(cast(gem_intensiteit AS DOUBLE)) FILTER (WHERE intensiteit_bruikbaar) AS mean_flow,
+         cast(sum(waarnemingen_snelheid) FILTER (WHERE snelheid_bruikbaar AND waarnemingen_snelheid > 0) AS DECIMAL(38,6)) AS speed_weight,
+         cast(sum(coalesce(gewogen_gem_snelheid, gem_snelheid) * waarnemingen_snelheid) FILTER (WHERE snelheid_bruikbaar AND waarnemingen_snelheid > 0) AS DOUBLE)
+           / nullif(cast(sum(waarnemingen_snelheid) FILTER (WHERE snelheid_bruikbaar AND waarnemingen_snelheid > 0) AS DOUBLE), 0) AS weighted_speed
+       FROM fact_flags WHERE is_totaalverkeer AND is_volledig_uur
+       GROUP BY ALL"""
+)
+
+WEEKDAY_PROFILE_SQL = layer_sql(
+    """, days AS (
+         SELECT id_meetlocatie, meetdatum, cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS day_flow
+         FROM daily_totals WHERE id_meetlocatie IS NOT NULL GROUP BY ALL HAVING sum(som_uurintensiteit) IS NOT NULL
+       )
+       SELECT id_meetlocatie, cast(isodow(meetdatum) AS SMALLINT) AS weekdag_iso, count(*) AS days,
+         avg(cast(day_flow AS DOUBLE)) AS mean_day_flow, max(day_flow) AS max_day_flow
+       FROM days GROUP BY ALL"""
+)
+
+ROLLING_7DAY_FLOW_SQL = layer_sql(
+    """SELECT a.id_meetlocatie, a.ndw_index, a.rijstrook_rijbaan, a.meetdatum,
+         cast(sum(b.som_uurintensiteit) AS DECIMAL(38,6)) AS flow_7d, count(b.som_uurintensiteit) AS days_7d
+       FROM daily_totals a JOIN daily_totals b
+         ON a.id_meetlocatie IS NOT DISTINCT FROM b.id_meetlocatie AND a.ndw_index IS NOT DISTINCT FROM b.ndw_index
+        AND a.rijstrook_rijbaan IS NOT DISTINCT FROM b.rijstrook_rijbaan
+        AND b.meetdatum BETWEEN a.meetdatum - INTERVAL 6 DAY AND a.meetdatum
+       GROUP BY a.id_meetlocatie, a.ndw_index, a.rijstrook_rijbaan, a.meetdatum"""
+)
+
+DAY_OVER_DAY_CHANGE_SQL = layer_sql(
+    """, prev AS (
+         SELECT id_meetlocatie, ndw_index, rijstrook_rijbaan, meetdatum, som_uurintensiteit AS flow,
+           lag(meetdatum) OVER w AS prev_meetdatum, lag(som_uurintensiteit) OVER w AS prev_flow
+         FROM daily_totals
+         WINDOW w AS (PARTITION BY id_meetlocatie, ndw_index, rijstrook_rijbaan ORDER BY meetdatum)
+       )
+       SELECT *, cast(flow - prev_flow AS DECIMAL(29,6)) AS flow_change, cast(meetdatum - prev_meetdatum AS INTEGER) AS gap_days
+       FROM prev"""
+)
+
+LANE_SHARE_SQL = layer_sql(
+    """SELECT meetdatum, id_meetlocatie, ndw_index, rijstrook_rijbaan, som_uurintensiteit AS lane_flow,
+         cast(sum(som_uurintensiteit) OVER (PARTITION BY meetdatum, id_meetlocatie, ndw_index) AS DECIMAL(38,6)) AS site_flow,
+         cast(som_uurintensiteit AS DOUBLE)
+           / nullif(cast(sum(som_uurintensiteit) OVER (PARTITION BY meetdatum, id_meetlocatie, ndw_index) AS DOUBLE), 0) AS share
+       FROM daily_totals"""
+)
+
+CATEGORY_SHARE_SQL = layer_sql(
+    """SELECT c.meetdatum, c.id_meetlocatie, c.ndw_index, c.rijstrook_rijbaan, c.voertuigcategorie,
+         c.som_uurintensiteit AS category_flow, t.som_uurintensiteit AS total_flow,
+         cast(c.som_uurintensiteit AS DOUBLE) / nullif(cast(t.som_uurintensiteit AS DOUBLE), 0) AS share
+       FROM daily_by_category c LEFT JOIN daily_totals t
+         ON c.meetdatum = t.meetdatum AND c.id_meetlocatie IS NOT DISTINCT FROM t.id_meetlocatie
+        AND c.ndw_index IS NOT DISTINCT FROM t.ndw_index AND c.rijstrook_rijbaan IS NOT DISTINCT FROM t.rijstrook_rijbaan"""
+)
+
+LOWEST_SPEED_HOURS_SQL = layer_sql(
+    """, hour_ranked AS (
+         SELECT id_meetlocatie, ndw_index, rijstrook_rijbaan, start_meetperiode, gem_snelheid,
+           cast(row_number() OVER (PARTITION BY id_meetlocatie ORDER BY gem_snelheid, start_meetperiode, ndw_index COLLATE "C",
+                rijstrook_rijbaan COLLATE "C" NULLS FIRST, eind_meetperiode) AS INTEGER) AS hour_rank
+         FROM fact_flags
+         WHERE is_totaalverkeer AND is_volledig_uur AND snelheid_bruikbaar AND id_meetlocatie IS NOT NULL
+       )
+       SELECT id_meetlocatie, hour_rank, ndw_index, rijstrook_rijbaan, start_meetperiode, gem_snelheid FROM hour_ranked WHERE hour_rank <= 5"""
+)

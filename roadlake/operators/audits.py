@@ -17,6 +17,7 @@ from roadlake.contract import (
 )
 from roadlake.functions.columns import key_hash, payload_field
 from roadlake.operators.dedup import exclude_source_files, version_order
+from roadlake.operators.sql import layer_sql
 from roadlake.operators.staging import loaded_batches
 
 
@@ -294,3 +295,92 @@ def ingestion_audit(ledger: DataFrame, raw: DataFrame) -> DataFrame:
     )
     return out.orderBy(F.col("ingestietijdstip").desc())
 
+
+
+DUPLICATE_MEASUREMENTS_SQL = layer_sql(
+    """SELECT id_meetlocatie, ndw_index, start_meetperiode, eind_meetperiode, rijstrook_rijbaan, voertuigcategorie,
+         count(*) AS versions, count(DISTINCT batch_id) AS batches,
+         count(DISTINCT gem_intensiteit) AS flow_values, count(DISTINCT gem_snelheid) AS speed_values
+       FROM silver GROUP BY ALL HAVING count(*) >= 2"""
+)
+
+LATE_ROWS_SQL = layer_sql(
+    """SELECT s.batch_id, count(*) AS row_count,
+         count(*) FILTER (WHERE s.start_meetperiode < cast(b.bron_periode_van AS TIMESTAMP)) AS before_period,
+         count(*) FILTER (WHERE s.start_meetperiode >= cast(b.bron_periode_tot AS TIMESTAMP)) AS after_period,
+         min(s.start_meetperiode) AS earliest_start
+       FROM silver s JOIN ingest_batches b ON s.batch_id = b.batch_id
+       WHERE b.bron_periode_van IS NOT NULL AND b.bron_periode_tot IS NOT NULL
+       GROUP BY s.batch_id"""
+)
+
+ORPHAN_RAW_ROWS_SQL = """
+WITH counts AS (SELECT batch_id, count(*) AS raw_rows FROM raw_records GROUP BY batch_id),
+both_sides AS (
+  SELECT coalesce(c.batch_id, b.batch_id) AS batch_id, b.batch_id IS NOT NULL AS in_ledger, b.status,
+         b.aantal_records_geladen, coalesce(c.raw_rows, 0) AS raw_rows
+  FROM counts c FULL OUTER JOIN ingest_batches b ON c.batch_id = b.batch_id
+)
+SELECT * FROM both_sides
+WHERE NOT in_ledger OR (aantal_records_geladen IS NOT NULL AND aantal_records_geladen <> raw_rows)
+   OR (status = 'loaded' AND raw_rows = 0)
+"""
+
+INGESTION_AUDIT_SQL = """
+SELECT b.batch_id, b.bron_object_key, b.bron_checksum_sha256, b.ingestietijdstip, b.status,
+       b.aantal_records_gelezen, b.aantal_records_geladen, coalesce(c.n, 0) AS raw_rows
+FROM ingest_batches b LEFT JOIN (SELECT batch_id, count(*) AS n FROM raw_records GROUP BY batch_id) c ON b.batch_id = c.batch_id
+ORDER BY b.ingestietijdstip DESC
+"""
+
+BATCH_SURVIVAL_SQL = layer_sql(
+    """, rows_per AS (SELECT batch_id, count(*) AS row_count FROM silver GROUP BY batch_id),
+       cur AS (SELECT batch_id, count(*) AS current_rows FROM fact_flags GROUP BY batch_id)
+       SELECT r.batch_id, b.bron_bestandsnaam, b.ingestietijdstip, r.row_count,
+         coalesce(c.current_rows, 0) AS current_rows, r.row_count - coalesce(c.current_rows, 0) AS superseded_rows
+       FROM rows_per r JOIN ingest_batches b ON r.batch_id = b.batch_id AND b.status = 'loaded'
+       LEFT JOIN cur c ON r.batch_id = c.batch_id"""
+)
+
+TEST_EXPORT_DIFF_SQL = layer_sql(
+    """SELECT t.bronze_record_id, f.bronze_record_id AS fact_bronze_record_id,
+         cast(t.gem_intensiteit - f.gem_intensiteit AS DECIMAL(19,6)) AS flow_diff,
+         cast(t.gem_snelheid - f.gem_snelheid AS DECIMAL(19,6)) AS speed_diff,
+         t.kwaliteitsstatus IS NOT DISTINCT FROM f.kwaliteitsstatus AS same_status
+       FROM silver t JOIN fact_flags f
+         ON t.id_meetlocatie IS NOT DISTINCT FROM f.id_meetlocatie AND t.ndw_index IS NOT DISTINCT FROM f.ndw_index
+        AND t.start_meetperiode IS NOT DISTINCT FROM f.start_meetperiode AND t.eind_meetperiode IS NOT DISTINCT FROM f.eind_meetperiode
+        AND t.rijstrook_rijbaan IS NOT DISTINCT FROM f.rijstrook_rijbaan AND t.voertuigcategorie IS NOT DISTINCT FROM f.voertuigcategorie
+       WHERE t.bron_bestandsnaam = 'ndw_intensiteit_snelheid_test.csv'"""
+)
+
+VERSION_CHANGES_SQL = layer_sql(
+    """, cnt AS (
+         SELECT id_meetlocatie, ndw_index, start_meetperiode, eind_meetperiode, rijstrook_rijbaan, voertuigcategorie,
+                count(*) AS versions
+         FROM ranked GROUP BY ALL HAVING count(*) >= 2
+       ), cur AS (SELECT * FROM ranked WHERE version_rank = 1), prv AS (SELECT * FROM ranked WHERE version_rank = 2)
+       SELECT c.id_meetlocatie, c.ndw_index, c.start_meetperiode, c.eind_meetperiode, c.rijstrook_rijbaan, c.voertuigcategorie,
+         c.batch_id, c.bronze_record_id, p.batch_id AS prev_batch_id, p.bronze_record_id AS prev_bronze_record_id,
+         cast(c.gem_intensiteit - p.gem_intensiteit AS DECIMAL(19,6)) AS flow_change,
+         cast(c.gem_snelheid - p.gem_snelheid AS DECIMAL(19,6)) AS speed_change,
+         c.kwaliteitsstatus IS DISTINCT FROM p.kwaliteitsstatus AS status_changed, n.versions
+       FROM cur c
+       JOIN prv p ON c.id_meetlocatie IS NOT DISTINCT FROM p.id_meetlocatie AND c.ndw_index IS NOT DISTINCT FROM p.ndw_index
+        AND c.start_meetperiode IS NOT DISTINCT FROM p.start_meetperiode AND c.eind_meetperiode IS NOT DISTINCT FROM p.eind_meetperiode
+        AND c.rijstrook_rijbaan IS NOT DISTINCT FROM p.rijstrook_rijbaan AND c.voertuigcategorie IS NOT DISTINCT FROM p.voertuigcategorie
+       JOIN cnt n ON c.id_meetlocatie IS NOT DISTINCT FROM n.id_meetlocatie AND c.ndw_index IS NOT DISTINCT FROM n.ndw_index
+        AND c.start_meetperiode IS NOT DISTINCT FROM n.start_meetperiode AND c.eind_meetperiode IS NOT DISTINCT FROM n.eind_meetperiode
+        AND c.rijstrook_rijbaan IS NOT DISTINCT FROM n.rijstrook_rijbaan AND c.voertuigcategorie IS NOT DISTINCT FROM n.voertuigcategorie"""
+)
+
+BATCH_OVERLAP_SQL = layer_sql(
+    """, keyed AS (
+         SELECT DISTINCT batch_id, to_json([id_meetlocatie, ndw_index, cast(start_meetperiode AS VARCHAR),
+                cast(eind_meetperiode AS VARCHAR), rijstrook_rijbaan, voertuigcategorie]) AS k
+         FROM silver WHERE bron_bestandsnaam IS DISTINCT FROM 'ndw_intensiteit_snelheid_test.csv'
+       )
+       SELECT a.batch_id AS batch_a, b.batch_id AS batch_b, count(*) AS shared_keys
+       FROM keyed a JOIN keyed b ON a.k = b.k AND a.batch_id COLLATE "C" < b.batch_id COLLATE "C"
+       GROUP BY ALL"""
+)

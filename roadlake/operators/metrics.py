@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import month_start, ratio_double
+from roadlake.operators.sql import layer_sql
 
 # Rows returned by a dashboard query at most.
 DASHBOARD_ROW_CAP = 5000
@@ -146,3 +147,87 @@ def busiest_sites_monthly(totals: DataFrame, top: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("maand").orderBy(F.col("flow").desc(), F.col("id_meetlocatie").asc()))
     ranked = monthly.withColumn("site_rank", rank).where(F.col("site_rank") <= top)
     return ranked.select("maand", "site_rank", "id_meetlocatie", "flow")
+
+
+METRIC_HOURLY_RECORDS_SQL = layer_sql(
+    """SELECT id_meetlocatie, date_trunc('month', meetdatum)::DATE AS maand, count(DISTINCT gold_record_id) AS aantal_uurrecords
+       FROM fact_flags GROUP BY ALL"""
+)
+
+METRIC_TOTAL_FLOW_SQL = layer_sql(
+    """SELECT id_meetlocatie, date_trunc('month', meetdatum)::DATE AS maand,
+         cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS totale_uurintensiteit
+       FROM daily_totals GROUP BY ALL"""
+)
+
+METRIC_WEIGHTED_SPEED_SQL = layer_sql(
+    """SELECT id_meetlocatie, date_trunc('month', meetdatum)::DATE AS maand,
+         cast(sum(snelheid_gewogen_teller) AS DECIMAL(38,6)) AS snelheid_teller,
+         cast(sum(snelheid_gewicht) AS DECIMAL(38,6)) AS snelheid_gewicht,
+         cast(sum(snelheid_gewogen_teller) AS DOUBLE) / nullif(cast(sum(snelheid_gewicht) AS DOUBLE), 0) AS gewogen_snelheid
+       FROM daily_totals GROUP BY ALL"""
+)
+
+METRIC_COVERAGE_SQL = layer_sql(
+    """SELECT id_meetlocatie, date_trunc('month', meetdatum)::DATE AS maand,
+         cast(sum(aantal_volledige_uurvakken) AS BIGINT) AS volledige_uren,
+         100.0 * sum(aantal_uurvakken_intensiteit_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_intensiteit,
+         100.0 * sum(aantal_uurvakken_snelheid_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_snelheid
+       FROM daily_totals GROUP BY ALL"""
+)
+
+METRIC_CATEGORY_SQL = layer_sql(
+    """SELECT voertuigcategorie, date_trunc('month', meetdatum)::DATE AS maand,
+         cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS uurintensiteit,
+         cast(sum(snelheid_gewogen_teller) AS DECIMAL(38,6)) AS snelheid_teller,
+         cast(sum(snelheid_gewicht) AS DECIMAL(38,6)) AS snelheid_gewicht,
+         cast(sum(snelheid_gewogen_teller) AS DOUBLE) / nullif(cast(sum(snelheid_gewicht) AS DOUBLE), 0) AS gewogen_snelheid
+       FROM daily_by_category GROUP BY ALL"""
+)
+
+METRIC_QUALITY_SQL = layer_sql(
+    """SELECT date_trunc('month', meetdatum)::DATE AS maand,
+         cast(sum(aantal_geleverde_tijdvakken) AS BIGINT) AS geleverde_tijdvakken,
+         cast(sum(aantal_datafouten) AS BIGINT) AS datafouten,
+         cast(sum(aantal_technische_uitsluitingen) AS BIGINT) AS technische_uitsluitingen
+       FROM daily_quality GROUP BY ALL"""
+)
+
+METRIC_QUERY_SQL = layer_sql(
+    """SELECT meetdatum,
+         cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS totale_uurintensiteit,
+         cast(sum(snelheid_gewogen_teller) AS DOUBLE) / nullif(cast(sum(snelheid_gewicht) AS DOUBLE), 0) AS gewogen_snelheid,
+         100.0 * sum(aantal_uurvakken_intensiteit_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_intensiteit
+       FROM daily_totals WHERE id_meetlocatie = 'MX00_HUB_0001ra' AND rijstrook_rijbaan = 'lane1'
+       GROUP BY meetdatum ORDER BY meetdatum LIMIT 5000"""
+)
+
+FLOW_ROLLUP_SQL = layer_sql(
+    """SELECT CASE grouping(date_trunc('month', meetdatum)::DATE, id_meetlocatie, rijstrook_rijbaan)
+                WHEN 0 THEN 'site_lane' WHEN 1 THEN 'site' WHEN 3 THEN 'month' ELSE 'all' END AS grain,
+         date_trunc('month', meetdatum)::DATE AS maand, id_meetlocatie, rijstrook_rijbaan,
+         cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS totale_uurintensiteit,
+         cast(sum(snelheid_gewogen_teller) AS DOUBLE) / nullif(cast(sum(snelheid_gewicht) AS DOUBLE), 0) AS gewogen_snelheid
+       FROM daily_totals
+       GROUP BY ROLLUP (date_trunc('month', meetdatum)::DATE, id_meetlocatie, rijstrook_rijbaan)"""
+)
+
+NETWORK_WEEKLY_KPIS_SQL = layer_sql(
+    """SELECT cast(isoyear(meetdatum) AS INTEGER) AS iso_jaar, cast(week(meetdatum) AS INTEGER) AS iso_week,
+         cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS totale_uurintensiteit,
+         cast(sum(snelheid_gewogen_teller) AS DOUBLE) / nullif(cast(sum(snelheid_gewicht) AS DOUBLE), 0) AS gewogen_snelheid,
+         100.0 * sum(aantal_uurvakken_intensiteit_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_intensiteit,
+         count(DISTINCT id_meetlocatie) AS sites
+       FROM daily_totals GROUP BY ALL"""
+)
+
+BUSIEST_SITES_MONTHLY_SQL = layer_sql(
+    """, monthly AS (
+         SELECT date_trunc('month', meetdatum)::DATE AS maand, id_meetlocatie, cast(sum(som_uurintensiteit) AS DECIMAL(38,6)) AS flow
+         FROM daily_totals WHERE id_meetlocatie IS NOT NULL GROUP BY ALL HAVING sum(som_uurintensiteit) IS NOT NULL
+       ), site_ranked AS (
+         SELECT *, cast(row_number() OVER (PARTITION BY maand ORDER BY flow DESC, id_meetlocatie COLLATE "C" ASC) AS INTEGER) AS site_rank
+         FROM monthly
+       )
+       SELECT maand, site_rank, id_meetlocatie, flow FROM site_ranked WHERE site_rank <= 10"""
+)
