@@ -132,19 +132,20 @@ def _cast_fails(field: str, value: Column) -> Column:
 
 
 def cast_violations(raw: DataFrame) -> DataFrame:
-    """Every raw field value, of any batch, that the strict typed cast would reject."""
+    """Every raw field value, of any batch, that the strict typed cast would reject.
+
+    Each field is tested once per row; rows without a failure produce nothing.
+    """
     fields = TIMESTAMP_FIELDS + DECIMAL_FIELDS + ERROR_CODE_FIELDS
     cleaned = raw.select("batch_id", "source_row_number", *(payload_field("source_payload", f).alias(f) for f in fields))
     failures = F.filter(
         F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("value"), _cast_fails(f, F.col(f)).alias("bad")) for f in fields)),
         lambda s: s["bad"],
     )
-    any_bad = F.lit(False)
-    for f in fields:
-        any_bad = any_bad | _cast_fails(f, F.col(f))
     return (
-        cleaned.where(any_bad)
-        .select("batch_id", "source_row_number", F.explode(failures).alias("f"))
+        cleaned.select("batch_id", "source_row_number", failures.alias("_failures"))
+        .where(F.size("_failures") > 0)
+        .select("batch_id", "source_row_number", F.explode("_failures").alias("f"))
         .select("batch_id", "source_row_number", "f.field", "f.value")
     )
 

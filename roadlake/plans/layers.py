@@ -5,10 +5,10 @@ there, which cuts the lineage (an executor lost later recomputes from files,
 not from the raw rows) and lets later queries reuse a published relation
 instead of rebuilding it. Layouts:
 
-- silver: partitioned by ``batch_id``; rows range-partitioned on
-  (batch_id, source_row_number) so a large batch is split over many tasks
-  while each task writes few partitions. The same exchange clusters raw
-  copies for their deduplication.
+- silver: partitioned by ``batch_id``; rows hash-partitioned on the batch and
+  a bucket of row numbers, so a large batch is split over many tasks while
+  each task writes few partitions. The same exchange clusters raw copies for
+  their deduplication.
 - fact: partitioned by ``meetdatum`` so incremental runs replace only touched
   dates; rows are rebalanced on the date before the write, which lets
   adaptive execution split a hot date over several tasks.
@@ -23,6 +23,7 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake.operators import checks as chk
@@ -67,13 +68,22 @@ UPSTREAM = {
 BUILD_ORDER = tuple(UPSTREAM)
 
 
+# Rows per silver file at most: a batch is cut into buckets of consecutive
+# row numbers, so a batch of any size is spread over many tasks.
+ROWS_PER_BUCKET = 2_000_000
+
+
 def silver_write_layout(staged: DataFrame) -> DataFrame:
-    """Cluster staged rows on (batch_id, row number) and drop raw copies.
+    """Cluster staged rows on (batch, row-number bucket) and drop raw copies.
 
-    The range exchange satisfies the clustering the deduplication needs, so
-    the plan has a single shuffle for both.
+    Copies share batch and row number, hence bucket, so the hash exchange on
+    (batch_id, bucket) already satisfies the clustering the deduplication
+    needs: one shuffle, no sampling pass, and each task writes few batch
+    partitions. A batch holding a third of all rows still splits into
+    ``rows / ROWS_PER_BUCKET`` tasks.
     """
-    return staged.repartitionByRange("batch_id", "source_row_number").distinct()
+    bucket = F.floor(F.col("source_row_number") / ROWS_PER_BUCKET)
+    return staged.withColumn("_bucket", bucket).repartition("batch_id", "_bucket").distinct().drop("_bucket")
 
 
 def date_write_layout(df: DataFrame) -> DataFrame:
