@@ -197,22 +197,23 @@ def outage_intervals(fact: DataFrame) -> DataFrame:
     )
 
 
-def _null_nan(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def speed_flow_correlation(fact: DataFrame) -> DataFrame:
-    """Pearson correlation of hourly flow and mean speed per site."""
+    """Pearson correlation of hourly flow and mean speed per site.
+
+    Built from the population covariance and variances (numerically stable
+    merges); NULL with fewer than two rows or a constant measure.
+    """
     rows = _usable_total_hours(fact, flow=True, speed=True).where(F.col("id_meetlocatie").isNotNull())
     x, y = F.col("gem_intensiteit").cast("double"), F.col("gem_snelheid").cast("double")
     out = rows.groupBy("id_meetlocatie").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(x, y).alias("_r"),
+        F.covar_pop(x, y).alias("_cxy"),
         F.var_pop(x).alias("_vx"),
         F.var_pop(y).alias("_vy"),
     )
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return out.select("id_meetlocatie", "n", F.when(ok, _null_nan(F.col("_r"))).alias("correlation"))
+    r = F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return out.select("id_meetlocatie", "n", F.when(ok, r).alias("correlation"))
 
 
 def speed_flow_regression(fact: DataFrame) -> DataFrame:
@@ -232,8 +233,8 @@ def speed_flow_regression(fact: DataFrame) -> DataFrame:
         F.avg(y).alias("_my"),
     )
     fit = (F.col("n") >= 2) & (F.col("_vx") > 0)
-    slope = F.when(fit, F.col("_cxy") / F.col("_vx"))
-    r2 = F.when(fit & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+    slope = F.when(fit, F.try_divide(F.col("_cxy"), F.col("_vx")))
+    r2 = F.when(fit & (F.col("_vy") > 0), F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy")))
     out = agg.withColumn("slope", slope)
     return out.select(
         "id_meetlocatie",
@@ -253,7 +254,7 @@ def flow_anomalies(fact: DataFrame, min_rows: int = 8, threshold: float = 3.0) -
     stats = rows.withColumns(
         {"_n": F.count(F.lit(1)).over(w), "_m": F.avg(x).over(w), "_s": F.stddev_pop(x).over(w)}
     )
-    z = (x - F.col("_m")) / F.col("_s")
+    z = F.try_divide(x - F.col("_m"), F.col("_s"))
     flagged = stats.where((F.col("_n") >= min_rows) & (F.col("_s") > 0) & (F.abs(x - F.col("_m")) > threshold * F.col("_s")))
     return flagged.select(
         "id_meetlocatie",

@@ -51,7 +51,7 @@ def flow_forecast(fact: DataFrame, days: int = FORECAST_DAYS, half_life_weeks: f
 
     def level(keys: list[str], name: str) -> DataFrame:
         return train.groupBy(*keys).agg(
-            (F.sum(F.col("_w") * F.col("_x")) / F.sum("_w")).alias(f"{name}_flow"),
+            F.try_divide(F.sum(F.col("_w") * F.col("_x")), F.sum("_w")).alias(f"{name}_flow"),
             F.count(F.lit(1)).alias(f"{name}_n"),
         )
 
@@ -106,7 +106,7 @@ def speed_imputation(fact: DataFrame) -> DataFrame:
             F.avg(x).alias("_mx"),
             F.avg(y).alias(f"{prefix}_my"),
         )
-        slope = F.when((F.col(f"{prefix}_n") >= 2) & (F.col("_v") > 0), F.col("_c") / F.col("_v"))
+        slope = F.when((F.col(f"{prefix}_n") >= 2) & (F.col("_v") > 0), F.try_divide(F.col("_c"), F.col("_v")))
         agg = agg.withColumn(f"{prefix}_slope", slope).withColumn(
             f"{prefix}_icpt", F.col(f"{prefix}_my") - F.col(f"{prefix}_slope") * F.col("_mx")
         )
