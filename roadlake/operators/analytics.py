@@ -337,3 +337,59 @@ LOWEST_SPEED_HOURS_SQL = layer_sql(
        )
        SELECT id_meetlocatie, hour_rank, ndw_index, rijstrook_rijbaan, start_meetperiode, gem_snelheid FROM hour_ranked WHERE hour_rank <= 5"""
 )
+
+
+def series_gap_report(totals: DataFrame) -> DataFrame:
+    """Runs of calendar days without any daily row inside each series' delivered span.
+
+    A missing day is a day nothing was delivered for the series, which tells a
+    delivery gap apart from an outage (delivered but unusable hours). Found
+    with one ``lag`` over the days a series has; missing days are never
+    materialised one by one.
+    """
+    w = Window.partitionBy(*SERIES).orderBy("meetdatum")
+    days = totals.where(F.col("meetdatum").isNotNull()).select(*SERIES, "meetdatum").distinct()
+    gaps = days.withColumn("_prev", F.lag("meetdatum").over(w)).where(F.datediff("meetdatum", "_prev") > 1)
+    return gaps.select(
+        *SERIES,
+        F.date_add("_prev", 1).alias("gap_start"),
+        (F.datediff("meetdatum", "_prev") - 1).cast("int").alias("gap_days"),
+    )
+
+
+def lane_coverage_monthly(totals: DataFrame) -> DataFrame:
+    """Monthly flow and speed coverage per site and lane: usable full hours over
+    delivered full hours, summed over days and indexes before dividing."""
+    monthly = totals.withColumn("maand", F.trunc("meetdatum", "month")).groupBy("id_meetlocatie", "rijstrook_rijbaan", "maand")
+    out = monthly.agg(
+        F.sum("aantal_volledige_uurvakken").cast("bigint").alias("volledige_uren"),
+        F.sum("aantal_uurvakken_intensiteit_bruikbaar").cast("bigint").alias("uren_intensiteit_bruikbaar"),
+        F.sum("aantal_uurvakken_snelheid_bruikbaar").cast("bigint").alias("uren_snelheid_bruikbaar"),
+    )
+    return out.withColumns(
+        {
+            "dekking_intensiteit": ratio_double(F.col("uren_intensiteit_bruikbaar") * F.lit(100), F.col("volledige_uren")),
+            "dekking_snelheid": ratio_double(F.col("uren_snelheid_bruikbaar") * F.lit(100), F.col("volledige_uren")),
+        }
+    )
+
+
+SERIES_GAP_REPORT_SQL = layer_sql(
+    """, days AS (SELECT DISTINCT id_meetlocatie, ndw_index, rijstrook_rijbaan, meetdatum FROM daily_totals WHERE meetdatum IS NOT NULL),
+       prev AS (
+         SELECT *, lag(meetdatum) OVER (PARTITION BY id_meetlocatie, ndw_index, rijstrook_rijbaan ORDER BY meetdatum) AS p FROM days
+       )
+       SELECT id_meetlocatie, ndw_index, rijstrook_rijbaan, cast(p + INTERVAL 1 DAY AS DATE) AS gap_start,
+         cast(meetdatum - p - 1 AS INTEGER) AS gap_days
+       FROM prev WHERE meetdatum - p > 1"""
+)
+
+LANE_COVERAGE_MONTHLY_SQL = layer_sql(
+    """SELECT id_meetlocatie, rijstrook_rijbaan, date_trunc('month', meetdatum)::DATE AS maand,
+         cast(sum(aantal_volledige_uurvakken) AS BIGINT) AS volledige_uren,
+         cast(sum(aantal_uurvakken_intensiteit_bruikbaar) AS BIGINT) AS uren_intensiteit_bruikbaar,
+         cast(sum(aantal_uurvakken_snelheid_bruikbaar) AS BIGINT) AS uren_snelheid_bruikbaar,
+         100.0 * sum(aantal_uurvakken_intensiteit_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_intensiteit,
+         100.0 * sum(aantal_uurvakken_snelheid_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_snelheid
+       FROM daily_totals GROUP BY ALL"""
+)

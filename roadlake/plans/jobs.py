@@ -457,3 +457,16 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.build_from(layer.raw(), layer.ledger())
     files = read_deliveries(spark, data_dir)
     return build.refresh(spark, files, layer, lake, f"{folder}/refresh")
+
+
+# -- further analyses ------------------------------------------------------------------------
+
+
+def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days without any delivered row inside each series' span."""
+    return analytics.series_gap_report(_published(spark, data_dir, "daily_totals"))
+
+
+def lane_coverage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flow and speed coverage per site and lane."""
+    return analytics.lane_coverage_monthly(_published(spark, data_dir, "daily_totals"))

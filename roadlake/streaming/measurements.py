@@ -40,6 +40,18 @@ COPY_WATERMARK = "1 hour"
 VERSION_STATE_SCHEMA = "t LONG, srn LONG, batch STRING"
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spills to local disk, checkpointed to the
+    shared folder) unless the cluster chose a provider; per-key state of the
+    fact grows with the number of measurements and must not live on the heap."""
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def raw_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, drop_copies: bool = True) -> DataFrame:
     """Raw rows committed below ``landing`` (Parquet), a file per micro-batch in commit order.
 
@@ -47,6 +59,7 @@ def raw_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, drop
     bounded by a watermark on the commit time, unless the caller sets its own
     event-time watermark and drops them there.
     """
+    use_disk_backed_state(spark)
     stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     if not drop_copies:
         return stream
@@ -96,6 +109,7 @@ def current_fact_stream(graded: DataFrame) -> DataFrame:
 def run_raw_to_fact(spark: SparkSession, landing: str, ledger: DataFrame, work_folder: str) -> DataFrame:
     """Maintain the current hourly fact from the raw-row stream until no rows are left; returns the fact."""
     prepare(spark)
+    use_disk_backed_state(spark)
     lake = IncrementalLake(spark, f"{work_folder}/lake")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
@@ -145,6 +159,7 @@ def run_daily_totals(spark: SparkSession, landing: str, ledger: DataFrame, work_
 def run_status_profile(spark: SparkSession, landing: str, ledger: DataFrame, work_folder: str) -> DataFrame:
     """Running daily quality-status counts over the raw-row stream; returns the final counts."""
     prepare(spark)
+    use_disk_backed_state(spark)
     out = f"{work_folder}/status_profile"
     counts = quality.status_profile(graded_stream(raw_stream(spark, landing), ledger))
 
