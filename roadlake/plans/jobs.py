@@ -360,7 +360,10 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_range_backfill(spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-03-31") -> DataFrame:
-    """Rebuild the fact and daily tables of one date range from silver; returns daily totals."""
+    """Rebuild the fact and daily tables of one date range from all versions in
+    silver; returns daily totals. Every date partition of the range is replaced
+    (or emptied when no version remains), whatever it held before; partitions
+    outside the range are not written."""
     import datetime as dt
 
     inputs = read_inputs(prepare(spark), data_dir)
@@ -368,7 +371,6 @@ def date_range_backfill(spark: SparkSession, data_dir: str, first: str = "2025-0
     lake.build_from(inputs.raw, inputs.ledger)
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    lake.fact_table.clear([{"meetdatum": d} for d in dates])
     lake.recompute_dates(dates, [r["batch_id"] for r in incremental.loaded_batch_ids(inputs.ledger).collect()])
     cols = ["meetdatum", "id_meetlocatie", "ndw_index", "rijstrook_rijbaan", "aantal_geleverde_tijdvakken",
             "som_uurintensiteit", "snelheid_gewogen_teller", "snelheid_gewicht", "dekking_intensiteit_pct"]
