@@ -107,9 +107,37 @@ def hourly_fact(silver: DataFrame) -> DataFrame:
     return latest_version(fact_rows(silver))
 
 
+def unprocessed_batches(source: DataFrame, done: DataFrame) -> DataFrame:
+    """Rows of ``source`` whose batch is not in ``done`` (an anti-join on batch_id).
+
+    ``done`` is one row per processed batch, so the planner broadcasts it when
+    small and shuffles otherwise.
+    """
+    return source.join(done.select("batch_id").distinct(), "batch_id", "left_anti")
+
+
+def schema_sync(target: DataFrame, delta: DataFrame) -> DataFrame:
+    """``target`` in the shape of ``delta``: columns new in ``delta`` are NULL for
+    old rows, columns ``delta`` dropped are dropped, and types follow ``delta``."""
+    cols = []
+    for field in delta.schema.fields:
+        if field.name in target.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return target.select(*cols)
+
+
 def keyed_upsert(target: DataFrame, delta: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Delete-then-insert: rows of ``delta`` replace rows of ``target`` with the same key."""
-    return target.join(delta.select(*key).distinct(), list(key), "left_anti").unionByName(delta)
+    """Delete-then-insert: rows of ``delta`` replace rows of ``target`` with the
+    same key (compared NULL-safely); the result has the shape of ``delta``."""
+    keys = delta.select(*(F.col(k).alias(f"_k_{k}") for k in key)).distinct()
+    cond = None
+    for k in key:
+        c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+        cond = c if cond is None else cond & c
+    kept = schema_sync(target, delta).join(keys, cond, "left_anti")
+    return kept.unionByName(delta)
 
 
 HOURLY_FACT_SQL = layer_sql(

@@ -164,6 +164,17 @@ class Layers:
         store.write_table(results.coalesce(1), path)
         return store.read_table(self.spark, path, _CHECK_SCHEMA)
 
+    def publish(self, relations: tuple[str, ...] = BUILD_ORDER) -> dict[str, DataFrame]:
+        """Build (or reuse) the relations and expose each as a temporary view
+        named after it, with the input tables, for SQL users of the session."""
+        self.inputs.ledger.createOrReplaceTempView("ingest_batches")
+        self.inputs.raw.createOrReplaceTempView("raw_records")
+        out = {}
+        for relation in relations:
+            out[relation] = self.table(relation)
+            out[relation].createOrReplaceTempView(relation)
+        return out
+
     # -- shortcuts ---------------------------------------------------------------
     def silver(self) -> DataFrame:
         return self.table("silver_measurements")

@@ -120,8 +120,8 @@ def run_raw_to_fact(spark: SparkSession, landing: str, ledger: DataFrame, work_f
             dates = [r["meetdatum"] for r in improved.select("meetdatum").distinct().collect()]
             if dates:
                 current = lake.fact_table.read().where(date_filter("meetdatum", dates)).select(*lake.fact_columns)
-                kept = current.join(improved.select("gold_record_id"), "gold_record_id", "left_anti")
-                lake.fact_table.replace(kept.unionByName(improved.select(*lake.fact_columns)).hint("rebalance", "meetdatum"))
+                merged = dedup.keyed_upsert(current, improved.select(*lake.fact_columns), ["gold_record_id"])
+                lake.fact_table.replace(merged.hint("rebalance", "meetdatum"))
         finally:
             improved.unpersist()
 
