@@ -33,7 +33,7 @@ from roadlake.session import checkpoint_root, prepare
 from roadlake.sources.tables import LEDGER_TABLE, RAW_TABLE, Inputs, read_inputs, table_path
 
 # Bump when a layout or rule changes so stale published layers are not reused.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 PARTITIONING = {
     "silver_measurements": ("batch_id",),
