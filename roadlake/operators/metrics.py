@@ -38,6 +38,62 @@ def flow_coverage(usable: str = "aantal_uurvakken_intensiteit_bruikbaar", full:
     return ratio_double(F.sum(usable) * F.lit(100), F.sum(full))
 
 
+# Named metrics of the gold tables: each builds an aggregate Column. Ratios
+# divide summed parts, so they hold at any grain.
+METRICS = {
+    "daily_totals": {
+        "totale_uurintensiteit": lambda: total_flow(),
+        "snelheid_teller": lambda: F.sum("snelheid_gewogen_teller").cast("decimal(38,6)"),
+        "snelheid_gewicht": lambda: F.sum("snelheid_gewicht").cast("decimal(38,6)"),
+        "gewogen_snelheid": lambda: weighted_speed(),
+        "volledige_uren": lambda: F.sum("aantal_volledige_uurvakken").cast("bigint"),
+        "dekking_intensiteit": lambda: flow_coverage(),
+        "dekking_snelheid": lambda: flow_coverage("aantal_uurvakken_snelheid_bruikbaar"),
+    },
+    "daily_by_category": {
+        "uurintensiteit": lambda: total_flow(),
+        "snelheid_teller": lambda: F.sum("snelheid_gewogen_teller").cast("decimal(38,6)"),
+        "snelheid_gewicht": lambda: F.sum("snelheid_gewicht").cast("decimal(38,6)"),
+        "gewogen_snelheid": lambda: weighted_speed(),
+    },
+    "daily_quality": {
+        "geleverde_tijdvakken": lambda: F.sum("aantal_geleverde_tijdvakken").cast("bigint"),
+        "datafouten": lambda: F.sum("aantal_datafouten").cast("bigint"),
+        "technische_uitsluitingen": lambda: F.sum("aantal_technische_uitsluitingen").cast("bigint"),
+    },
+    "hourly_fact": {
+        "aantal_uurrecords": lambda: F.count_distinct("gold_record_id"),
+    },
+}
+
+
+def metric_frame(
+    df: DataFrame,
+    table: str,
+    names: Sequence[str],
+    dims: Sequence[str] = (),
+    where: Column | None = None,
+    order: Sequence[str | Column] = (),
+    limit: int | None = DASHBOARD_ROW_CAP,
+) -> DataFrame:
+    """Any metrics of one gold table, filtered, grouped by ``dims`` (``maand``
+    is derived from ``meetdatum``), sorted and capped: one aggregation.
+
+    Category metrics are always grouped by category, because categories overlap.
+    """
+    available = METRICS[table]
+    rows = df.where(where) if where is not None else df
+    if "maand" in dims and "maand" not in rows.columns:
+        rows = _with_month(rows)
+    dims = list(dims)
+    if table == "daily_by_category" and "voertuigcategorie" not in dims:
+        dims.insert(0, "voertuigcategorie")
+    out = rows.groupBy(*dims).agg(*(available[n]().alias(n) for n in names))
+    if order:
+        out = out.orderBy(*order)
+    return out.limit(limit) if limit is not None else out
+
+
 def metric_hourly_records(fact: DataFrame, dims: Sequence[str] = ("id_meetlocatie", "maand")) -> DataFrame:
     """Exact number of distinct current hourly records per group."""
     return _with_month(fact).groupBy(*dims).agg(F.count_distinct("gold_record_id").alias("aantal_uurrecords"))

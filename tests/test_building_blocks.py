@@ -61,3 +61,23 @@ def test_publish_exposes_views(spark, sf0001):
     layers.publish(("silver_measurements", "hourly_fact", "daily_quality"))
     n = spark.sql("SELECT count(*) FROM hourly_fact WHERE is_totaalverkeer").first()[0]
     assert n == spark.sql("SELECT sum(aantal_geleverde_tijdvakken) FROM daily_quality").first()[0]
+
+
+def test_metric_frame_matches_named_metric_jobs(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from roadlake.operators import metrics
+    from roadlake.plans import jobs
+    from roadlake.plans.incremental import frame_fingerprint
+
+    totals = jobs.daily_totals(spark, sf001)
+    generic = metrics.metric_frame(
+        totals, "daily_totals", ["snelheid_teller", "snelheid_gewicht", "gewogen_snelheid"], dims=["id_meetlocatie", "maand"], limit=None
+    )
+    named = jobs.metric_weighted_speed(spark, sf001).select(*generic.columns)
+    assert frame_fingerprint(generic) == frame_fingerprint(named)
+    cat = metrics.metric_frame(jobs.daily_by_category(spark, sf001), "daily_by_category", ["uurintensiteit"], dims=["maand"], limit=None)
+    assert "voertuigcategorie" in cat.columns
+    capped = metrics.metric_frame(totals, "daily_totals", ["totale_uurintensiteit"], dims=["meetdatum"], where=F.col("rijstrook_rijbaan") == "lane1",
+                                  order=["meetdatum"], limit=3)
+    assert capped.count() == 3
