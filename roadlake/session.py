@@ -73,6 +73,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if folder:
             spark.sparkContext.setCheckpointDir(folder)
             folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: a fresh local folder is shared by definition.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadlake-checkpoints-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
