@@ -385,3 +385,36 @@ BATCH_OVERLAP_SQL = layer_sql(
        FROM keyed a JOIN keyed b ON a.k = b.k AND a.batch_id COLLATE "C" < b.batch_id COLLATE "C"
        GROUP BY ALL"""
 )
+
+PAYLOAD_SCHEMA_DRIFT_SQL = """
+WITH keys AS (SELECT batch_id, count(*) AS row_count, list_distinct(flatten(list(map_keys(source_payload)))) AS all_keys
+              FROM raw_records GROUP BY batch_id),
+std AS (SELECT ['id_meetlocatie', 'ndw_index', 'start_meetperiode', 'eind_meetperiode', 'rijstrook_rijbaan',
+                'voertuigcategorie', 'gem_intensiteit', 'gem_snelheid', 'gewogen_gem_snelheid', 'waarnemingen_intensiteit',
+                'waarnemingen_snelheid', 'gebruikte_minuten_intensiteit', 'gebruikte_minuten_snelheid',
+                'data_error_intensiteit', 'data_error_snelheid', 'technical_exclusion',
+                'traffic_flow_deviation_exclusions'] AS fields)
+SELECT k.batch_id, b.status, k.row_count,
+       list_sort(list_filter(std.fields, lambda f: NOT list_contains(k.all_keys, f))) AS missing_fields,
+       list_sort(list_filter(k.all_keys, lambda f: NOT list_contains(std.fields, f))) AS extra_fields
+FROM keys k CROSS JOIN std LEFT JOIN ingest_batches b ON k.batch_id = b.batch_id
+"""
+
+SITE_REGISTRY_SQL = """
+WITH wide AS (
+  SELECT r.batch_id, r.source_row_number, b.ingestietijdstip,
+         nullif(trim(r.source_payload['id_meetlocatie'], ' '), '') AS id_meetlocatie,
+         nullif(trim(r.source_payload['naam_meetlocatie'], ' '), '') AS naam_meetlocatie,
+         nullif(trim(r.source_payload['voorganger'], ' '), '') AS voorganger,
+         nullif(trim(r.source_payload['opvolger'], ' '), '') AS opvolger,
+         TRY_CAST(nullif(trim(r.source_payload['start_locatie_latitude'], ' '), '') AS DOUBLE) AS start_locatie_latitude,
+         TRY_CAST(nullif(trim(r.source_payload['start_locatie_longitude'], ' '), '') AS DOUBLE) AS start_locatie_longitude
+  FROM raw_records r JOIN ingest_batches b ON r.batch_id = b.batch_id AND b.status = 'loaded'
+  WHERE list_contains(map_keys(r.source_payload), 'naam_meetlocatie')
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id_meetlocatie ORDER BY ingestietijdstip DESC, source_row_number DESC, batch_id DESC) AS n
+  FROM wide WHERE id_meetlocatie IS NOT NULL
+)
+SELECT id_meetlocatie, naam_meetlocatie, voorganger, opvolger, start_locatie_latitude, start_locatie_longitude, batch_id
+FROM ranked WHERE n = 1
+"""
