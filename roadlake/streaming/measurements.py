@@ -193,7 +193,10 @@ def windowed_flow(graded: DataFrame, watermark: str = "2 days") -> DataFrame:
 
     Event time is the period start. A window is emitted once the watermark
     passes its end; rows that arrive later than ``watermark`` behind the
-    latest event time seen are dropped.
+    latest event time seen are dropped; Spark applies the watermark of the
+    previous micro-batch to incoming rows, so a row is dropped for certain
+    once the watermark has passed its window in an earlier micro-batch.
+    Copies of a raw row are dropped within the watermark.
     """
     full_hour = minutes_between("start_meetperiode", "eind_meetperiode") == F.lit(60).cast("decimal(18,6)")
     rows = graded.where(
