@@ -81,3 +81,36 @@ def test_metric_frame_matches_named_metric_jobs(spark, sf001):
     capped = metrics.metric_frame(totals, "daily_totals", ["totale_uurintensiteit"], dims=["meetdatum"], where=F.col("rijstrook_rijbaan") == "lane1",
                                   order=["meetdatum"], limit=3)
     assert capped.count() == 3
+
+
+def test_cast_violations_on_made_up_values(spark):
+    """Values made up for the test: each bad one is reported once, good ones never."""
+    import datetime as dt
+
+    from roadlake.contract import RAW_SCHEMA
+    from roadlake.operators import audits
+
+    good = {
+        "start_meetperiode": "2024-09-18T22:00:00",
+        "eind_meetperiode": " 2024-09-18 23:00:00.5 ",
+        "gem_intensiteit": "-1",
+        "gem_snelheid": "101.123456",
+        "gewogen_gem_snelheid": "",
+        "waarnemingen_intensiteit": "+60",
+        "data_error_intensiteit": " 2 ",
+    }
+    bad = {
+        "start_meetperiode": "2024-13-01 00:00:00",
+        "eind_meetperiode": "2024-09-18",
+        "gem_intensiteit": "1,5",
+        "gem_snelheid": "1e5",
+        "gewogen_gem_snelheid": "NaN",
+        "waarnemingen_intensiteit": "1.1234567",
+        "waarnemingen_snelheid": "1234567890123",
+        "data_error_intensiteit": "1.0",
+        "data_error_snelheid": "40000",
+    }
+    rows = [("b", 2, good, dt.datetime(2025, 1, 1)), ("b", 3, bad, dt.datetime(2025, 1, 1))]
+    out = audits.cast_violations(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
+    got = {(r["source_row_number"], r["field"]): r["value"] for r in out}
+    assert got == {(3, k): v for k, v in bad.items()}
