@@ -114,3 +114,36 @@ def test_cast_violations_on_made_up_values(spark):
     out = audits.cast_violations(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     got = {(r["source_row_number"], r["field"]): r["value"] for r in out}
     assert got == {(3, k): v for k, v in bad.items()}
+
+
+def test_rule_checks_fail_on_seeded_faults(spark):
+    """Rows made up for the test, each breaking one rule check."""
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 1, 5)
+    silver = spark.createDataFrame(
+        [("r1", "b", 2, "S1", t, t, "bruikbaar"), ("r2", "b", 3, "S1", t, t + dt.timedelta(hours=1), "onbekend")],
+        "bronze_record_id string, batch_id string, source_row_number bigint, id_meetlocatie string, "
+        "start_meetperiode timestamp_ntz, eind_meetperiode timestamp_ntz, kwaliteitsstatus string",
+    )
+    res = {(r["test"], r["column_name"]): r["failures"] for r in checks.run_checks("silver_measurements", silver).collect()}
+    assert res[("period_order", "")] == 1 and res[("accepted_values", "kwaliteitsstatus")] == 1
+
+    fact = spark.createDataFrame(
+        [("g1", "S1", "1", t, t, True, "bruikbaar", "short", "x.csv"),
+         ("g2", "S1", "1", t, t, False, "bruikbaar", "anyVehicle", "ndw_intensiteit_snelheid_test.csv")],
+        "gold_record_id string, id_meetlocatie string, ndw_index string, start_meetperiode timestamp_ntz, "
+        "eind_meetperiode timestamp_ntz, is_totaalverkeer boolean, kwaliteitsstatus string, voertuigcategorie string, "
+        "bron_bestandsnaam string",
+    )
+    res = {(r["test"], r["column_name"]): r["failures"] for r in checks.run_checks("hourly_fact", fact).collect()}
+    assert res[("total_flag", "")] == 2 and res[("no_test_file", "")] == 1
+
+    cats = spark.createDataFrame([(dt.date(2025, 1, 1), "S1", "anyVehicle")], "meetdatum date, id_meetlocatie string, voertuigcategorie string")
+    res = {(r["test"], r["column_name"]): r["failures"] for r in checks.run_checks("daily_by_category", cats).collect()}
+    assert res[("no_total", "")] == 1
+
+    ledger = spark.createDataFrame([("b1", "k", "loaded")], "batch_id string, bron_object_key string, status string")
+    raw = spark.createDataFrame([("b1", 2, {"a": "1"}), ("zz", 2, {"a": "1"})], "batch_id string, source_row_number bigint, source_payload map<string,string>")
+    res = {(r["test"], r["column_name"]): r["failures"] for r in checks.run_checks("raw_records", raw, parents={"ingest_batches": ledger}).collect()}
+    assert res[("relationship", "batch_id")] == 1
