@@ -263,3 +263,20 @@ def test_error_classifier_beats_majority_on_learnable_errors(spark):
     out = learning.error_code_classifier(spark.createDataFrame(rows, FACT_DDL)).first()
     assert out["auc"] > 0.95
     assert out["accuracy"] > out["majority_accuracy"]
+
+
+def test_approx_distinct_keys_within_bounds(spark, sf001):
+    from roadlake.contract import NATURAL_KEY
+    from roadlake.plans import jobs
+
+    silver = jobs.silver_measurements(spark, sf001)
+    exact = {
+        r[0]: r[1]
+        for r in silver.groupBy(F.trunc("meetdatum", "month"))
+        .agg(F.count_distinct(F.to_json(F.array(*(F.col(c).cast("string") for c in NATURAL_KEY)))))
+        .collect()
+    }
+    out = approx.approx_distinct_keys(silver).collect()
+    assert {r["maand"] for r in out} == set(exact)
+    for r in out:
+        assert abs(r["approx_keys"] - exact[r["maand"]]) <= 0.05 * exact[r["maand"]]
