@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, language, near_dedup, packing, pii, url_rules
+from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, url_rules
 from roadlake.llm.url_rules import Rule
 from roadlake.session import checkpoint_root, ship_library
 
@@ -77,3 +77,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     return language.identify(docs.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "lang_pred", "score", "lang_spans")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; every fifth one is held out from training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    model = quality.train(docs.where(~held_out), table(spark, data_dir, "labels"))
+    scored = quality.score(docs.withColumn("held_out", held_out), model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -25,10 +25,8 @@ MIN_SCORE = 0.5
 _SPAN = "array<struct<start:int,end:int,found:string,score:double>>"
 
 
-def _proposed(text: Column, pattern: str) -> Column:
-    """All matches with their positions, from the lengths of the matches and of the gaps between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+def _placed(found: Column, gaps: Column) -> Column:
+    """Matches with their positions, from the lengths of the matches and of the gaps between them."""
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -102,7 +100,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     columns = [c for c in docs.columns if c != "pii"]
-    out = docs.select(*columns, *(_proposed(text, p).alias(f"_pii_{k}") for k, p in PATTERNS.items()))
+    # Each expensive value is a column of its own, so that it is computed once a row.
+    out = docs.select(*columns, *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_found_{k}")
+                                  for k, p in PATTERNS.items()))
+    gaps = {k: F.when(F.size(f"_found_{k}") > 0, F.split(text, p, -1)) for k, p in PATTERNS.items()}
+    out = out.withColumns({f"_gaps_{k}": g for k, g in gaps.items()})
+    out = out.withColumns({f"_pii_{k}": _placed(F.col(f"_found_{k}"), F.col(f"_gaps_{k}")) for k in PATTERNS})
     kinds = [_kept_spans(kind, text) for kind in PATTERNS]
     return out.select(*columns, F.concat(*kinds).alias("pii"))
 
