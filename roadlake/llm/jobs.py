@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, url_rules
+from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, token_store, url_rules
+from roadlake.llm.storage import new_folder
 from roadlake.llm.url_rules import Rule
 from roadlake.session import checkpoint_root, ship_library
 
@@ -92,3 +93,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs.where(~held_out), table(spark, data_dir, "labels"))
     scored = quality.score(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the written token files."""
+    folder = new_folder(spark, "tokens")
+    token_store.write_tokens(table(spark, data_dir, "documents"), tokenizer_path(), folder)
+    return token_store.read_documents(spark, folder)

@@ -29,13 +29,14 @@ def features(text: str | None) -> list[float]:
     text = text or ""
     words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
     n, w, k = max(len(text), 1), max(len(words), 1), max(len(lines), 1)
-    letters = len(re.findall(r"[^\W\d_]", text))
-    upper = sum(map(str.isupper, text))
-    marks = Counter(re.findall(r"[^\w\s]", text))
-    plain = sum(marks[c] for c in ".,;:'\"-?")
+    chars = Counter(text)
+    letters = sum(c for char, c in chars.items() if char.isalpha())
+    upper = sum(c for char, c in chars.items() if char.isupper())
+    marks = {char: c for char, c in chars.items() if not (char.isalnum() or char.isspace() or char == "_")}
+    plain = sum(marks.get(c, 0) for c in ".,;:'\"-?")
     pairs = Counter(zip(words, words[1:], strict=False))
     return [
-        letters / n, upper / max(letters, 1), sum(map(str.isdigit, text)) / n, plain / w,
+        letters / n, upper / max(letters, 1), sum(c for char, c in chars.items() if char.isdigit()) / n, plain / w,
         (sum(marks.values()) - plain) / w, max((c for m, c in marks.items() if m not in ".,"), default=0) / w,
         sum(map(len, words)) / w, len(set(words)) / w**0.8, len(set(lines)) / k, w / k,
         sum(line.rstrip()[-1:] in ".!?" for line in lines) / k,
@@ -75,6 +76,21 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> Model:
     return Model(edges, weights)
 
 
+def calibrate(model: Model, rows: np.ndarray, labels: np.ndarray) -> Model:
+    """Stretch and shift the log-odds so that scores are the probability of label 1 among labelled texts."""
+    odds = _binned(rows, model.edges) @ model.weights
+    design = np.stack([odds, np.ones(len(odds))], axis=1)
+    line = np.array([1.0, 0.0])
+    for _ in range(50):
+        expected = _sigmoid(design @ line)
+        slope = design.T @ (expected - labels) + 0.1 * (line - [1.0, 0.0])
+        curve = (design * (expected * (1 - expected))[:, None]).T @ design + 0.1 * np.eye(2)
+        line = line - np.clip(np.linalg.solve(curve, slope), -1, 1)
+    weights = model.weights * line[0]
+    weights[-1] += line[1]
+    return Model(model.edges, weights)
+
+
 def _sampled(docs: DataFrame) -> np.ndarray:
     """Features of the texts with the lowest hashes."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,7 +107,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
 
     Texts labelled 1 are the trusted positives; all texts, whatever their
     label, are the unlabelled ones. The class prior is the share of 1 among the
-    labelled texts. Repeated labels count as their highest value. Without
+    labelled texts, which also calibrate the finished score. Repeated labels count as their highest value. Without
     positives every text scores 0.5.
     """
     judged = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
@@ -101,7 +117,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     positive = _sampled(known.where("quality = 1"))
     if not len(positive):
         return Model(np.zeros((_FEATURES, _BINS - 1)), np.zeros(_FEATURES * _BINS + 1))
-    return fit(positive, _sampled(docs), min(prior, 0.99))
+    model = fit(positive, _sampled(docs), min(prior, 0.99))
+    others = _sampled(known.where("quality <> 1"))
+    if not len(others):
+        return model
+    return calibrate(model, np.concatenate([positive, others]), np.repeat([1.0, 0.0], [len(positive), len(others)]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
