@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, token_store, url_rules
+from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, search, token_store, url_rules
 from roadlake.llm.storage import new_folder
 from roadlake.llm.url_rules import Rule
 from roadlake.session import checkpoint_root, ship_library
@@ -100,3 +100,10 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "tokens")
     token_store.write_tokens(table(spark, data_dir, "documents"), tokenizer_path(), folder)
     return token_store.read_documents(spark, folder)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by BM25 for every document whose id is divisible by 100."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    return search.search(docs, queries, k=10)

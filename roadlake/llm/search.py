@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.llm.storage import written
@@ -22,16 +22,16 @@ _WORD = re.compile(r"\w+")
 
 
 class Index(NamedTuple):
-    """Postings of a shard sorted by term, then document, and the highest weight per term and block."""
+    """Postings by term and document, cut into runs of one term and block with their highest weight."""
 
     ids: list
     terms: np.ndarray
-    first: np.ndarray
+    first_run: np.ndarray  # per term, and the end
+    run_start: np.ndarray  # per run, and the end
+    run_block: np.ndarray
+    run_highest: np.ndarray
     docs: np.ndarray
     weights: np.ndarray
-    block_first: np.ndarray
-    blocks: np.ndarray
-    highest: np.ndarray
 
 
 def terms_of(text: str | None) -> Counter[int]:
@@ -55,46 +55,121 @@ def build_index(ids: list, texts: list[str | None], mean_length: float) -> Index
     known, first = np.unique(term, return_index=True)
     edge = np.flatnonzero((np.diff(term, prepend=-1) != 0) | (np.diff(doc // BLOCK, prepend=-1) != 0))
     highest = np.maximum.reduceat(weight, edge) if len(edge) else weight
-    return Index(ids, known, np.append(first, len(term)), doc, weight,
-                 np.append(np.searchsorted(edge, first), len(edge)), doc[edge] // BLOCK, highest)
+    return Index(ids, known, np.append(np.searchsorted(edge, first), len(edge)), np.append(edge, len(term)),
+                 doc[edge] // BLOCK, highest, doc, weight)
 
 
-def top_k(index: Index, query: dict[int, float], k: int) -> list[tuple[float, int]]:
-    """Best ``k`` documents of a shard for terms with their weights, ties by document id.
+def _expand(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of several ranges."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def top_k(index: Index, terms: np.ndarray, rarity: np.ndarray, k: int) -> list[tuple[float, int]]:
+    """Best ``k`` documents of a shard as ``(score, id)``, ties by id.
 
     Blocks are scored from the highest bound down, until no bound can reach
     the ``k``-th score.
     """
-    wanted = np.fromiter(query, np.int64, len(query))
-    at = np.searchsorted(index.terms, wanted)
-    hit = np.flatnonzero(index.terms[np.minimum(at, len(index.terms) - 1)] == wanted) if len(index.terms) else []
-    if not len(hit):
+    if not len(index.terms) or not len(terms):
         return []
-    rarity, at = np.fromiter(query.values(), float, len(query))[hit], at[hit]
-    count = -(-len(index.ids) // BLOCK)
-    bounds = np.zeros(count)
-    for t, w in zip(at, rarity, strict=True):
-        part = slice(index.block_first[t], index.block_first[t + 1])
-        bounds[index.blocks[part]] += w * index.highest[part]
-    order, best, done, step = np.argsort(-bounds, kind="stable"), [], 0, max(1, -(-k // BLOCK))
-    while done < count and bounds[order[done]] > 0:
+    at = np.minimum(np.searchsorted(index.terms, terms), len(index.terms) - 1)
+    hit = index.terms[at] == terms
+    at, rarity = at[hit], rarity[hit]
+    runs = _expand(index.first_run[at], index.first_run[at + 1])
+    factor = np.repeat(rarity, index.first_run[at + 1] - index.first_run[at])
+    blocks = index.run_block[runs]
+    bounds = np.bincount(blocks, factor * index.run_highest[runs], minlength=-(-len(index.ids) // BLOCK))
+    order, best, done, step = np.argsort(-bounds, kind="stable"), [], 0, 4
+    while done < len(order) and bounds[order[done]] > 0:
         if len(best) == k and bounds[order[done]] < best[-1][0] * (1 - 1e-9):
             break
-        chosen = np.zeros(count, bool)
+        chosen = np.zeros(len(order), bool)
         chosen[order[done : done + step]] = True
-        scores = np.zeros(len(index.ids))
-        for t, w in zip(at, rarity, strict=True):
-            part = slice(index.block_first[t], index.block_first[t + 1])
-            for b in np.flatnonzero(chosen[index.blocks[part]]) + part.start if step < count // 4 else ():
-                lo = index.first[t] + np.searchsorted(index.docs[index.first[t] : index.first[t + 1]], index.blocks[b] * BLOCK)
-                hi = index.first[t] + np.searchsorted(index.docs[index.first[t] : index.first[t + 1]], (index.blocks[b] + 1) * BLOCK)
-                scores[index.docs[lo:hi]] += w * index.weights[lo:hi]
-            if step >= count // 4:
-                span = slice(index.first[t], index.first[t + 1])
-                docs = index.docs[span]
-                use = chosen[docs // BLOCK]
-                scores[docs[use]] += w * index.weights[span][use]
-        best += [(float(scores[d]), index.ids[d]) for d in np.flatnonzero(scores)]
-        best = sorted(best, key=lambda r: (-r[0], r[1]))[:k]
-        done, step = done + step, step * 4
+        use = chosen[blocks]
+        starts, ends = index.run_start[runs[use]], index.run_start[runs[use] + 1]
+        postings = _expand(starts, ends)
+        scores = np.bincount(index.docs[postings], index.weights[postings] * np.repeat(factor[use], ends - starts))
+        found = np.flatnonzero(scores)
+        if len(found) > k:
+            found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+        best = sorted(best + [(float(scores[d]), index.ids[d]) for d in found], key=lambda r: (-r[0], r[1]))[:k]
+        done, step = done + step, step * 2
     return best
+
+
+def _statistics(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Documents per term; the terms -1 and -2 carry the number of documents and of words."""
+    for batch in batches:
+        seen: Counter[int] = Counter()
+        for text in batch["text"]:
+            counts = terms_of(text)
+            seen.update(counts.keys())
+            seen[-1] += 1
+            seen[-2] += counts.total()
+        yield pd.DataFrame({"term": list(seen.keys()), "n": list(seen.values())})
+
+
+def _query_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [(q, term, n) for q, text in zip(batch["query_id"], batch["text"], strict=True)
+                for term, n in terms_of(text).items()]
+        yield pd.DataFrame(rows, columns=["query_id", "term", "times"])
+
+
+def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Return ``query_id, rank, doc_id, score``: the exact best ``k`` documents of every query.
+
+    ``docs(doc_id, text)`` are cut into shards as they are read; each shard
+    answers ``queries(query_id, text)`` from its own index with statistics of
+    all documents, and the answers are merged. Documents without a common word
+    are no answers; null ids are left out and repeated rows answer once each.
+    Equal scores are ordered by ``doc_id``. The queries are the stated set and
+    are sent to the shards in blocks.
+    """
+    spark = docs.sparkSession
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    stats = written(docs.mapInPandas(_statistics, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")), "terms")
+    totals = {r["term"]: r["n"] for r in stats.where("term < 0").collect()}
+    count, mean = totals.get(-1, 0), totals.get(-2, 0) / max(totals.get(-1, 0), 1)
+    rarity = F.log(1 + (F.lit(count) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    asked = queries.where("query_id is not null").select("query_id", "text").mapInPandas(
+        _query_terms, "query_id long, term long, times long").join(stats, "term")
+    asked = written(asked.groupBy("query_id").agg(
+        F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight"))).alias("terms")), "queries")
+
+    def answers(part: list) -> DataFrame:
+        shared = spark.sparkContext.broadcast(part)
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ids, texts = [], []
+
+            def answer() -> pd.DataFrame:
+                index = build_index(ids, texts, mean)
+                rows = [(q, d, s) for q, terms, weights in shared.value for s, d in top_k(index, terms, weights, k)]
+                ids.clear()
+                texts.clear()
+                return pd.DataFrame(rows, columns=["query_id", "doc_id", "score"])
+
+            for batch in batches:
+                ids.extend(batch["doc_id"].tolist())
+                texts.extend(batch["text"])
+                if len(ids) >= SHARD:
+                    yield answer()
+            if ids:
+                yield answer()
+
+        return docs.mapInPandas(run, "query_id long, doc_id long, score double")
+
+    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    block = []
+    for row in asked.toLocalIterator():
+        terms = sorted(row["terms"])
+        block.append((row["query_id"], np.array([t for t, _ in terms], np.int64), np.array([w for _, w in terms])))
+        if len(block) == QUERIES:
+            found, block = found.union(answers(block)), []
+    if block:
+        found = found.union(answers(block))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "doc_id", "score")
