@@ -37,7 +37,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -48,7 +48,7 @@ def ship_library(spark: SparkSession) -> None:
     with ``addPyFile``, which Spark distributes to every executor.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
     target = os.path.join(tempfile.mkdtemp(prefix="roadlake-lib-"), "roadlake.zip")
@@ -57,7 +57,7 @@ def ship_library(spark: SparkSession) -> None:
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(package.parent).as_posix())
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
