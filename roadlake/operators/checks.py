@@ -67,8 +67,8 @@ def period_order_violation() -> Column:
 
 
 def total_flag_violation() -> Column:
-    """``is_totaalverkeer`` disagrees, NULL-safely, with the category being the total."""
-    return ~F.col("is_totaalverkeer").eqNullSafe(F.col("voertuigcategorie") == F.lit(TOTAL_CATEGORY))
+    """``is_totaalverkeer`` disagrees with the category being the total; no category is not the total."""
+    return ~F.col("is_totaalverkeer").eqNullSafe(F.col("voertuigcategorie").eqNullSafe(F.lit(TOTAL_CATEGORY)))
 
 
 def test_file_violation() -> Column:

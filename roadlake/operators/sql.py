@@ -8,9 +8,9 @@ and compares them with the Spark jobs row for row.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
-LAYERS_SQL = (Path(__file__).with_name("layers.sql")).read_text()
+LAYERS_SQL = files(__package__).joinpath("layers.sql").read_text(encoding="utf-8")
 
 
 def layer_sql(final_select: str) -> str:

@@ -33,10 +33,6 @@ from roadlake.plans import store
 from roadlake.plans.incremental import IncrementalLake, date_filter
 from roadlake.session import prepare
 
-# Raw copies of one record carry the same commit time, so a short watermark
-# on it bounds the deduplication state.
-COPY_WATERMARK = "1 hour"
-
 VERSION_STATE_SCHEMA = "t LONG, srn LONG, batch STRING"
 
 
@@ -52,18 +48,14 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
-def raw_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, drop_copies: bool = True) -> DataFrame:
-    """Raw rows committed below ``landing`` (Parquet), a file per micro-batch in commit order.
+def raw_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw rows committed below ``landing`` (Parquet), a file per micro-batch.
 
-    Copies of a raw row (same batch and row number) are dropped with state
-    bounded by a watermark on the commit time, unless the caller sets its own
-    event-time watermark and drops them there.
+    No row is dropped, however late it is committed; batch and row number
+    identify a raw row, so nothing has to be deduplicated here.
     """
     use_disk_backed_state(spark)
-    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    if not drop_copies:
-        return stream
-    return stream.withWatermark("ingested_at", COPY_WATERMARK).dropDuplicatesWithinWatermark(["batch_id", "source_row_number"])
+    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
 
 def graded_stream(raw: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -216,7 +208,7 @@ def run_windowed_flow(spark: SparkSession, landing: str, ledger: DataFrame, work
     prepare(spark)
     out = f"{work_folder}/windowed_flow"
     query = (
-        windowed_flow(graded_stream(raw_stream(spark, landing, drop_copies=False), ledger), watermark)
+        windowed_flow(graded_stream(raw_stream(spark, landing), ledger), watermark)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out)

@@ -1,20 +1,13 @@
-"""Shared fixtures: one local Spark session per test run, the test-data folder
-from TEST_DATA_DIR, and helpers to compare Spark results with DuckDB."""
+"""Shared fixtures: one local Spark session per test run and the test-data folder from TEST_DATA_DIR."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("ingest_batches", "raw_records", "delivery_files")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -53,56 +46,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     return os.path.join(data_root, "odd")
-
-
-def duckdb_rows(data_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB over the named Parquet tables of ``data_dir`` (as views)."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
-    return list(rel.columns), rel.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, Decimal):
-        return v.normalize() if v == v else None
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    return tuple((x is None, type(x).__name__, x if not isinstance(x, float) else 0) for x in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float = 1e-9) -> None:
-    """Rows equal as multisets; floats compare with a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_sort_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
-    assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
-    for ra, re_ in zip(a, e):
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
-                assert va is not None and ve is not None and math.isclose(float(va), float(ve), rel_tol=rel_tol, abs_tol=1e-9), (ra, re_)
-            else:
-                assert va == ve, (ra, re_)
-
-
-def spark_rows(df, columns) -> list[tuple]:
-    return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
-
-
-def assert_matches_sql(df, data_dir: str, sql: str, rel_tol: float = 1e-9) -> None:
-    columns, expected = duckdb_rows(data_dir, sql)
-    assert set(columns) == set(df.columns), (sorted(columns), sorted(df.columns))
-    assert_same_rows(spark_rows(df, columns), expected, rel_tol)

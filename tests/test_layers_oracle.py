@@ -7,7 +7,7 @@ import pytest
 from roadlake.operators import dedup, kpis, quality, staging
 from roadlake.plans import jobs
 
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 CASES = [
     ("staging_view", jobs.staging_view, staging.STAGING_VIEW_SQL),
