@@ -116,9 +116,9 @@ def orphan_raw_rows(raw: DataFrame, ledger: DataFrame) -> DataFrame:
 # Accepted text of each typed field: periods with an optional fraction and
 # space or 'T' separator; plain decimals with at most six decimals; whole
 # numbers for error codes.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,6})?|\.[0-9]{1,6})$"
-WHOLE_TEXT = r"^[+-]?[0-9]+$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,6})?|\.[0-9]{1,6})\z"
+WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _cast_fails(field: str, value: Column) -> Column:
