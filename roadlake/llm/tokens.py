@@ -1,25 +1,57 @@
-"""Token ids of texts from a tokenizer file."""
+"""Token ids of texts from the file of a byte-level BPE tokenizer."""
 
 from __future__ import annotations
 
+import struct
 import zlib
 from functools import lru_cache
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 END_ID = 0
+#: Words whose ids are kept between texts; the memory is emptied when full.
+KNOWN_WORDS = 400_000
+_LONGEST_KNOWN = 48
+# Byte-level tokenizers never join a letter to another kind of character after it, nor anything to white space after it.
+_WORD = regex.compile(r"\p{White_Space}*+[^\p{White_Space}\p{L}]*+\p{L}*+")
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+def load(path: str) -> tuple[Tokenizer, list[str], dict[str, bytes]]:
+    """A tokenizer, its special strings, and the ids of known words."""
+    tokenizer = Tokenizer.from_file(path)
+    return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], {}
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [struct.pack(f"<{len(e)}I", *e.ids) for e in found]
 
 
 def encode(path: str, texts: list[str | None]) -> list[np.ndarray]:
-    """Ids of every whole text followed by the end id; a null text is empty."""
-    tokenizer = load(path)
-    return [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID], "<u4") for text in texts]
+    """Ids of every whole text followed by the end id; a null text is empty.
+
+    The tokenizer encodes each distinct word, with what stands before it, once;
+    frequent words then cost a lookup. Texts with special strings are encoded
+    in one piece.
+    """
+    tokenizer, special, known = load(path)
+    end, out = struct.pack("<I", END_ID), []
+    for text in texts:
+        text = text or ""
+        words = [text] if any(s in text for s in special) else _WORD.findall(text)
+        new = [word for word in set(words) if word not in known]
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = list(set(words))
+        known.update(zip(new, _ids(tokenizer, new), strict=True))
+        out.append(np.frombuffer(b"".join([*map(known.__getitem__, words), end]), "<u4"))
+        for word in new:
+            if len(word) > _LONGEST_KNOWN:
+                del known[word]
+    return out
 
 
 def checksum(ids: np.ndarray) -> int:
