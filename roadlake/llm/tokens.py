@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from functools import lru_cache
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 END_ID = 0
 #: Words whose ids are kept between texts; the memory is emptied when full.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 _LONGEST_KNOWN = 48
 # Byte-level tokenizers never join a letter to another kind of character after it, nor anything to white space after it.
 _WORD = regex.compile(r"\p{White_Space}*+[^\p{White_Space}\p{L}]*+\p{L}*+")
@@ -21,6 +22,7 @@ _WORD = regex.compile(r"\p{White_Space}*+[^\p{White_Space}\p{L}]*+\p{L}*+")
 @lru_cache(maxsize=2)
 def load(path: str) -> tuple[Tokenizer, list[str], dict[str, bytes]]:
     """A tokenizer, its special strings, and the ids of known words."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already share the cores
     tokenizer = Tokenizer.from_file(path)
     return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], {}
 
