@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlake.llm.components import connected_components
@@ -19,6 +19,8 @@ SIMILARITY_PCT = 80
 #: Two collections of 7 codes of 2 minimum hashes each give 49 tables from 28 hashes. A pair of
 #: similarity 0.8 shares no table with a probability of 0.0016.
 CODES = 7
+#: Components of a bucket up to which all pairs across them are compared.
+CROWDED = 8
 _RNG = np.random.default_rng(20240607)
 _FACTORS = _RNG.integers(1, 2**63, size=4 * CODES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RNG.integers(0, 2**63, size=4 * CODES, dtype=np.uint64)
@@ -79,6 +81,40 @@ def _pairs(a: str, b: str, size_a: str, size_b: str):
     return (F.col(a) != F.col(b)) & (100 * small >= SIMILARITY_PCT * large)
 
 
+def _across(placed: DataFrame) -> DataFrame:
+    """Possible links ``a, b`` between nodes of one bucket that are in different components."""
+    parts = placed.select("bucket", "component").distinct()
+    pairs = parts.withColumnRenamed("component", "component_a").join(
+        parts.withColumnRenamed("component", "component_b"), "bucket").where("component_a < component_b")
+    one = placed.select("bucket", F.col("component").alias("component_a"), F.col("node").alias("a"), F.col("n").alias("n_a"))
+    two = placed.select("bucket", F.col("component").alias("component_b"), F.col("node").alias("b"), F.col("n").alias("n_b"))
+    found = pairs.join(one, ["bucket", "component_a"]).join(two, ["bucket", "component_b"])
+    return found.where(_pairs("a", "b", "n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for node, text in zip(batch["node"], batch["text"], strict=True):
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles(text)), np.uint64).view(np.int64)
+            yield pd.DataFrame({"node": node, "bucket": hashes})
+
+
+def _rare_parts(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rarest shingles of every node of ``crowd(node, n, component)`` as its buckets.
+
+    Of two sets that are similar enough, each has a shingle of the other among
+    its ``n - ceil(0.8 n) + 1`` rarest ones, so no link is lost. What many
+    texts have in common is not rare and brings none of them together.
+    """
+    rows = texts.join(crowd.select("node"), "node", "left_semi").mapInPandas(_shingle_rows, "node long, bucket long")
+    rows = written(rows, "crowd-shingles")
+    ranked = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("uses")), "bucket").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("node").orderBy("uses", "bucket")))
+    rarest = F.col("n") - F.ceil(F.col("n") * SIMILARITY_PCT / 100) + 1
+    return ranked.join(crowd, "node").where((F.col("uses") > 1) & (F.col("rank") <= rarest)).select(
+        "bucket", "node", "n", "component")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
@@ -92,7 +128,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts with equal sets are one node. Every node first meets the smallest
     node of each of its buckets. Only buckets that still span several
     components are looked at again, and only for pairs across components, so
-    a large group of copies costs one comparison a copy.
+    a large group of copies costs one comparison a copy. Where a bucket spans
+    many components, its nodes are compared if they share a rare shingle.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = written(keyed.mapInPandas(_sign, f"doc_id long, {_SIGNATURE}"), "signatures")
@@ -122,16 +159,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = members.join(groups, "node", "left").select(
         "bucket", "node", "n", F.coalesce("component", "node").alias("component"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    placed = written(placed.join(open_buckets.where("lo < hi").select("bucket"), "bucket"), "open-buckets")
-    parts = placed.select("bucket", "component").distinct()
-    across = parts.withColumnRenamed("component", "component_a").join(
-        parts.withColumnRenamed("component", "component_b"), "bucket").where("component_a < component_b")
-    one = placed.select("bucket", F.col("component").alias("component_a"), F.col("node").alias("a"), F.col("n").alias("n_a"))
-    two = placed.select("bucket", F.col("component").alias("component_b"), F.col("node").alias("b"), F.col("n").alias("n_b"))
-    rest = across.join(one, ["bucket", "component_a"]).join(two, ["bucket", "component_b"])
-    rest = rest.where(_pairs("a", "b", "n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = written(_confirmed(rest.distinct(), texts), "links")
+    spans = placed.select("bucket", "component").distinct().groupBy("bucket").agg(F.count("*").alias("spans"))
+    placed = written(placed.join(spans.where("spans > 1"), "bucket"), "open-buckets")
+    crowd = placed.where(F.col("spans") > CROWDED).select("node", "n", "component").distinct()
+    rest = _across(placed.where(F.col("spans") <= CROWDED)).union(_across(_rare_parts(crowd, texts))).distinct()
+    more = written(_confirmed(rest, texts), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -11,10 +11,12 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from roadlake.llm import decontamination, html_text, jobs, language, near_dedup, packing, pii, search, token_store
 from roadlake.llm.components import connected_components
 from roadlake.llm.storage import new_folder
+from roadlake.llm.tokens import encode
 from roadlake.llm.url_rules import Rule, judge_urls, page_links
 
 TEXT = "doc_id long, text string, source string"
@@ -54,9 +56,12 @@ def test_components_equal_union_find(spark):
     assert {(r["node"], r["component"]) for r in found} == {(n, root(n)) for n in linked}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("crowded", [near_dedup.CROWDED, 1])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, crowded):
+    monkeypatch.setattr(near_dedup, "CROWDED", crowded)
     rng = random.Random(3)
-    texts = []
+    passage = _words(rng, 90)
+    texts = [" ".join(passage + _words(rng, 24)) for _ in range(60)]
     for _ in range(12):
         base = _words(rng, 120)
         for changes in (0, 0, 3, 6, 9, 14):
@@ -122,6 +127,17 @@ def test_packing_is_a_partition_of_all_tokens(spark, odd_docs, no_docs):
     assert packing.pack(no_docs, jobs.tokenizer_path()).count() == 0
 
 
+def test_words_encoded_alone_equal_whole_texts():
+    rng = random.Random(2)
+    parts = ["a", "Bc", " ", "  ", "\n", "\t", "\x1c", "\x85", "\u3000", "\u200b", "!", "1", "\u00e9", "\u4e2d", "'s", "'",
+             "<|endoftext|>", "\U0001f600", "\x00"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(5000)]
+    path = jobs.tokenizer_path()
+    whole = Tokenizer.from_file(path)
+    for text, ids in zip(texts, encode(path, texts), strict=True):
+        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_differencing_gives_near_equal_windows():
     rng = random.Random(2)
     sizes = [rng.randrange(1, 200) for _ in range(400)]
