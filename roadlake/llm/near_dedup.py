@@ -19,8 +19,8 @@ SIMILARITY_PCT = 80
 #: Two collections of 7 codes of 2 minimum hashes each give 49 tables from 28 hashes. A pair of
 #: similarity 0.8 shares no table with a probability of 0.0016.
 CODES = 7
-#: Components of a bucket up to which all pairs across them are compared.
-CROWDED = 8
+#: Nodes of a bucket up to which all pairs across its components are compared.
+CROWDED = 16
 _RNG = np.random.default_rng(20240607)
 _FACTORS = _RNG.integers(1, 2**63, size=4 * CODES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = _RNG.integers(0, 2**63, size=4 * CODES, dtype=np.uint64)
@@ -128,8 +128,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Texts with equal sets are one node. Every node first meets the smallest
     node of each of its buckets. Only buckets that still span several
     components are looked at again, and only for pairs across components, so
-    a large group of copies costs one comparison a copy. Where a bucket spans
-    many components, its nodes are compared if they share a rare shingle.
+    a large group of copies costs one comparison a copy. The nodes of a
+    crowded bucket are compared only if they share a rare shingle.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = written(keyed.mapInPandas(_sign, f"doc_id long, {_SIGNATURE}"), "signatures")
@@ -159,10 +159,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = members.join(groups, "node", "left").select(
         "bucket", "node", "n", F.coalesce("component", "node").alias("component"))
-    spans = placed.select("bucket", "component").distinct().groupBy("bucket").agg(F.count("*").alias("spans"))
-    placed = written(placed.join(spans.where("spans > 1"), "bucket"), "open-buckets")
-    crowd = placed.where(F.col("spans") > CROWDED).select("node", "n", "component").distinct()
-    rest = _across(placed.where(F.col("spans") <= CROWDED)).union(_across(_rare_parts(crowd, texts))).distinct()
+    spans = placed.groupBy("bucket").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size"))
+    placed = written(placed.join(spans.where("lo < hi").select("bucket", "size"), "bucket"), "open-buckets")
+    crowd = placed.where(F.col("size") > CROWDED).select("node", "n", "component").distinct()
+    rest = _across(placed.where(F.col("size") <= CROWDED)).union(_across(_rare_parts(crowd, texts))).distinct()
     more = written(_confirmed(rest, texts), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
