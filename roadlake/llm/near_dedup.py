@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unless nothing else is in it; repeated rows share a component.
 
     Texts with equal sets are one node. Every node first meets the smallest
-    node of each of its buckets. Only buckets that still span several
+    node of all its buckets. Only buckets that still span several
     components are looked at again, and only for pairs across components, so
     a large group of copies costs one comparison a copy. The nodes of a
     crowded bucket are compared only if they share a rare shingle.
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "candidate-texts",
     )
     stars = members.where(_pairs("node", "hub", "n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    links = written(_confirmed(stars.distinct(), texts), "links")
+    links = written(_confirmed(stars.groupBy("a").agg(F.min("b").alias("b")), texts), "links")
     groups = connected_components(links)
 
     placed = members.join(groups, "node", "left").select(
