@@ -27,13 +27,13 @@ def _is_test_export() -> Column:
 
 def duplicate_measurements(silver: DataFrame) -> DataFrame:
     """Natural keys delivered more than once, with their version, batch and value counts."""
+    distinct = {"batches": "batch_id", "flow_values": "gem_intensiteit", "speed_values": "gem_snelheid"}
+    # A key has a handful of versions, so its distinct values are gathered in the one aggregation.
     return (
         silver.groupBy(*NATURAL_KEY)
         .agg(
             F.count(F.lit(1)).alias("versions"),
-            F.count_distinct("batch_id").alias("batches"),
-            F.count_distinct("gem_intensiteit").alias("flow_values"),
-            F.count_distinct("gem_snelheid").alias("speed_values"),
+            *(F.size(F.collect_set(col)).cast("bigint").alias(name) for name, col in distinct.items()),
         )
         .where(F.col("versions") >= 2)
     )
@@ -154,32 +154,32 @@ def version_changes(silver: DataFrame) -> DataFrame:
     """For each measurement with several versions: the current and previous
     version and the change between them.
 
-    Ranks are limited to 2 per key, which Spark plans as a partial top-2
-    before the shuffle; the version count is a separate hash aggregation.
+    One window per key gives the rank, the next older version and the number
+    of versions, so silver is shuffled once.
     """
-    rows = exclude_source_files(silver).withColumn("_k", key_hash(NATURAL_KEY))
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_k").orderBy(*version_order()))).where(
-        F.col("_rank") <= 2
+    older = F.struct("batch_id", "bronze_record_id", "gem_intensiteit", "gem_snelheid", "kwaliteitsstatus")
+    key = Window.partitionBy("_k")
+    ordered = key.orderBy(*version_order())
+    rows = exclude_source_files(silver).withColumn("_k", key_hash(NATURAL_KEY)).select(
+        "*",
+        F.row_number().over(ordered).alias("_rank"),
+        F.lead(older).over(ordered).alias("_prev"),
+        F.count(F.lit(1)).over(key).alias("versions"),
     )
-    versions = rows.groupBy("_k").agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") >= 2)
-    cur = ranked.where(F.col("_rank") == 1).select(
-        "_k",
+    out = rows.where((F.col("_rank") == 1) & (F.col("versions") >= 2)).select(
         *NATURAL_KEY,
         "batch_id",
         "bronze_record_id",
+        F.col("_prev.batch_id").alias("prev_batch_id"),
+        F.col("_prev.bronze_record_id").alias("prev_bronze_record_id"),
         F.col("gem_intensiteit").alias("_f1"),
         F.col("gem_snelheid").alias("_s1"),
         F.col("kwaliteitsstatus").alias("_q1"),
+        F.col("_prev.gem_intensiteit").alias("_f2"),
+        F.col("_prev.gem_snelheid").alias("_s2"),
+        F.col("_prev.kwaliteitsstatus").alias("_q2"),
+        "versions",
     )
-    prev = ranked.where(F.col("_rank") == 2).select(
-        "_k",
-        F.col("batch_id").alias("prev_batch_id"),
-        F.col("bronze_record_id").alias("prev_bronze_record_id"),
-        F.col("gem_intensiteit").alias("_f2"),
-        F.col("gem_snelheid").alias("_s2"),
-        F.col("kwaliteitsstatus").alias("_q2"),
-    )
-    out = cur.join(prev, "_k").join(versions, "_k")
     return out.select(
         *NATURAL_KEY,
         "batch_id",

@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Safety net; the rounds converge in O(log^2 n) on any graph.
-MAX_ROUNDS = 100
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
@@ -43,13 +40,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
     current = current.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    changed = 1
+    while changed:
         nxt = _small_star(_large_star(current)).checkpoint()
         # Converged when the edge sets agree.
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
-        if changed == 0:
-            break
     # After convergence every edge points from a node to its component minimum.
     parent = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     parent = parent.groupBy("node").agg(F.min("component").alias("component"))

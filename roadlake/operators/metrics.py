@@ -74,10 +74,10 @@ def metric_frame(
     dims: Sequence[str] = (),
     where: Column | None = None,
     order: Sequence[str | Column] = (),
-    limit: int | None = DASHBOARD_ROW_CAP,
+    limit: int | None = None,
 ) -> DataFrame:
     """Any metrics of one gold table, filtered, grouped by ``dims`` (``maand``
-    is derived from ``meetdatum``), sorted and capped: one aggregation.
+    is derived from ``meetdatum``), sorted and, with a ``limit``, capped: one aggregation.
 
     Category metrics are always grouped by category, because categories overlap.
     """
