@@ -25,7 +25,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-identical texts, once."""
     ship_library(spark)
-    groups = near_dedup.near_duplicates(docs)
+    groups = near_dedup.near_duplicates(docs, width=5)
     kept = groups.where("kept").select("doc_id").distinct()
     same = docs["doc_id"].eqNullSafe(kept["doc_id"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -28,17 +27,17 @@ _OFFSETS = _RNG.integers(0, 2**63, size=4 * CODES, dtype=np.uint64)
 _SIGNATURE = "text_hash long, n_shingles long, node long, codes array<long>"
 
 
-def shingles(text: str | None) -> frozenset[bytes]:
-    """Distinct pairs of neighbouring words, A-Z lower-cased; a single word stands for itself."""
+def shingles(text: str | None, width: int = 2) -> frozenset[bytes]:
+    """Distinct runs of ``width`` neighbouring words, A-Z lower-cased; a shorter text is one run."""
     words = (text or "").encode().lower().split()
-    if len(words) < 2:
-        return frozenset(words)
-    return frozenset(b" ".join(pair) for pair in pairwise(words))
+    if len(words) < width:
+        return frozenset([b" ".join(words)] if words else [])
+    return frozenset(map(b" ".join, zip(*(words[i:] for i in range(width)), strict=False)))
 
 
-def _signature(text: str | None) -> tuple[int, int | None, list[int] | None]:
+def _signature(text: str | None, width: int) -> tuple[int, int | None, list[int] | None]:
     """Set size, a hash of the whole set, and the codes of both collections."""
-    found = shingles(text)
+    found = shingles(text, width)
     if not found:
         return 0, None, None
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
@@ -49,16 +48,17 @@ def _signature(text: str | None) -> tuple[int, int | None, list[int] | None]:
     return len(found), node, np.array(codes, np.uint64).view(np.int64).tolist()
 
 
-def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sign(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sizes, nodes, codes = zip(*map(_signature, batch["text"]), strict=True) if len(batch) else ((), (), ())
+        signatures = [_signature(text, width) for text in batch["text"]]
+        sizes, nodes, codes = zip(*signatures, strict=True) if signatures else ((), (), ())
         nodes = [None if n is None else n - 2**64 if n >= 2**63 else n for n in nodes]
         yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": sizes,
                             "node": pd.array(nodes, "Int64"), "codes": codes})
 
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    known = lru_cache(maxsize=64)(shingles)
+def _similar(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
+    known = lru_cache(maxsize=64)(partial(shingles, width=width))
     for batch in batches:
         keep = []
         for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
@@ -68,11 +68,11 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[keep, ["a", "b"]]
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full shingle sets are similar enough."""
     first = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     second = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(_similar, "a long, b long")
+    return pairs.join(first, "a").join(second, "b").mapInPandas(partial(_similar, width=width), "a long, b long")
 
 
 def _pairs(a: str, b: str, size_a: str, size_b: str):
@@ -92,21 +92,22 @@ def _across(placed: DataFrame) -> DataFrame:
     return found.where(_pairs("a", "b", "n_a", "n_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
-def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingle_rows(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for node, text in zip(batch["node"], batch["text"], strict=True):
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles(text)), np.uint64).view(np.int64)
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, shingles(text, width)), np.uint64).view(np.int64)
             yield pd.DataFrame({"node": node, "bucket": hashes})
 
 
-def _rare_parts(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+def _rare_parts(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """The rarest shingles of every node of ``crowd(node, n, component)`` as its buckets.
 
     Of two sets that are similar enough, each has a shingle of the other among
     its ``n - ceil(0.8 n) + 1`` rarest ones, so no link is lost. What many
     texts have in common is not rare and brings none of them together.
     """
-    rows = texts.join(crowd.select("node"), "node", "left_semi").mapInPandas(_shingle_rows, "node long, bucket long")
+    rows = texts.join(crowd.select("node"), "node", "left_semi").mapInPandas(
+        partial(_shingle_rows, width=width), "node long, bucket long")
     rows = written(rows, "crowd-shingles")
     ranked = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("uses")), "bucket").withColumn(
         "rank", F.row_number().over(Window.partitionBy("node").orderBy("uses", "bucket")))
@@ -115,11 +116,11 @@ def _rare_parts(crowd: DataFrame, texts: DataFrame) -> DataFrame:
         "bucket", "node", "n", "component")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
-    Texts are linked when their shingle sets have a Jaccard similarity of 0.8
-    or more, confirmed on the full sets. ``component_id`` is the smallest
+    Texts are linked when their sets of ``width``-word shingles have a Jaccard
+    similarity of 0.8 or more, confirmed on the full sets. ``component_id`` is the smallest
     ``doc_id`` reachable over links; ``kept`` marks the document that has it.
     Null, empty and wordless texts have no shingles and stay on their own.
     Rows with a null ``doc_id`` never name a component and are not kept,
@@ -132,7 +133,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowded bucket are compared only if they share a rare shingle.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = written(keyed.mapInPandas(_sign, f"doc_id long, {_SIGNATURE}"), "signatures")
+    signed = written(keyed.mapInPandas(partial(_sign, width=width), f"doc_id long, {_SIGNATURE}"), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min(F.struct("n_shingles", "text_hash", "doc_id", "codes")).alias("first")
     ).select("node", "first.*")
@@ -154,7 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "candidate-texts",
     )
     stars = members.where(_pairs("node", "hub", "n", "hub_n")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    links = written(_confirmed(stars.distinct(), texts), "links")
+    links = written(_confirmed(stars.distinct(), texts, width), "links")
     groups = connected_components(links)
 
     placed = members.join(groups, "node", "left").select(
@@ -163,8 +164,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("size"))
     placed = written(placed.join(spans.where("lo < hi").select("bucket", "size"), "bucket"), "open-buckets")
     crowd = placed.where(F.col("size") > CROWDED).select("node", "n", "component").distinct()
-    rest = _across(placed.where(F.col("size") <= CROWDED)).union(_across(_rare_parts(crowd, texts))).distinct()
-    more = written(_confirmed(rest, texts), "links")
+    rest = _across(placed.where(F.col("size") <= CROWDED)).union(_across(_rare_parts(crowd, texts, width))).distinct()
+    more = written(_confirmed(rest, texts, width), "links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

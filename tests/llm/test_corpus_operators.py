@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadlake.llm import decontamination, html_text, jobs, language, near_dedup, packing, pii, search, token_store
 from roadlake.llm.components import connected_components
 from roadlake.llm.storage import new_folder
@@ -91,6 +92,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_pipeline_keeps_texts_that_share_a_template(spark):
+    rng = random.Random(8)
+    template = _words(rng, 400)
+    filled = [w if i % 20 else "own" + w for i, w in enumerate(template)]
+    docs = spark.createDataFrame([(1, " ".join(template), "s"), (2, " ".join(filled), "s")], TEXT)
+    assert near_dedup.near_duplicates(docs, width=2).where("kept").count() == 1
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == 2
+
+
 def test_personal_data_spans_and_redaction(spark):
     text = "é mail a.b@c.org, at 10.0.0.255 or 10.0.0.256; card 4539 1488 0343 6467, call +1 (521) 555-2373 now"
     iban = "pay to GB82 WEST 1234 5698 7654 32 today"
