@@ -23,12 +23,20 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-identical texts, once."""
+    """Keep one row of every group of near-identical texts, that with the smallest id, and all rows without words.
+
+    Ids may be null or shared by different texts, so a row is found by its id and its text.
+    """
     ship_library(spark)
-    groups = near_dedup.near_duplicates(docs, width=5)
-    kept = groups.where("kept").select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id"])
+    groups = near_dedup.near_duplicates(docs, width=5).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    kept = groups.groupBy("component").agg(first).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    worded = docs.where(has_words).withColumn("_text_hash", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    chosen = worded.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return chosen.select(docs.columns).union(docs.where(~has_words))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def fold(parts: int) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component of near-identical texts of every document, and whether it is the one to keep."""
-    return near_dedup.near_duplicates(table(spark, data_dir, "documents"), width=2)
+    groups = near_dedup.near_duplicates(table(spark, data_dir, "documents"), width=2)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,7 +117,7 @@ def _rare_parts(crowd: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
-    """Return ``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
+    """Return ``doc_id, text_hash, n_shingles, component, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
     Texts are linked when their sets of ``width``-word shingles have a Jaccard
     similarity of 0.8 or more, confirmed on the full sets. ``component_id`` is the smallest
@@ -125,6 +125,8 @@ def near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
     Null, empty and wordless texts have no shingles and stay on their own.
     Rows with a null ``doc_id`` never name a component and are not kept,
     unless nothing else is in it; repeated rows share a component.
+    ``component`` tells components apart even where ids are null or shared; it
+    is null for texts without shingles. ``text_hash`` is Spark's xxhash64.
 
     Texts with equal sets are one node. Every node first meets the smallest
     node of each of its buckets. Only buckets that still span several
@@ -172,8 +174,8 @@ def near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
     smallest = signed.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("low"))
     placed = smallest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = placed.groupBy("component").agg(F.min("low").alias("component_id"))
-    labels = placed.join(lowest, "component").select("node", "component_id")
+    labels = placed.join(lowest, "component").select("node", "component", "component_id")
     return signed.join(labels, "node", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "text_hash", "n_shingles", "component",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -92,6 +92,16 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_pipeline_keeps_different_texts_with_null_or_shared_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (" ".join(_words(rng, 60)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (3, d + " more"), (7, e), (7, e), (None, e), (None, " "), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], TEXT)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    expected = [(None, a), (None, b), (7, c), (3, d + " more"), (7, e), (None, " "), (None, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_pipeline_keeps_texts_that_share_a_template(spark):
     rng = random.Random(8)
     template = _words(rng, 400)
