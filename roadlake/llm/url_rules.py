@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadlake.llm.components import connected_components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_ADDRESS = r"://([^/?#]*)([^?#]*)"
+_ADDRESS = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 
@@ -32,6 +32,39 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _ADDRESS, 2), F.lit(""))
 
 
+def _key(url: Column) -> Column:
+    """Host, path and query string of an address; empty for a null or malformed one."""
+    return F.concat(host_of(url), path_of(url), F.coalesce(F.regexp_extract(url, _ADDRESS, 3), F.lit("")))
+
+
+def _without_dots(path: Column) -> Column:
+    """Resolve the segments ``.`` and ``..`` of a path that starts with a slash."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(
+        F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == ".", done)
+        .when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .otherwise(F.concat(done, F.array(part))),
+    )
+    return F.concat(F.lit("/"), F.array_join(kept, "/"))
+
+
+def resolved(source: Column, target: Column) -> Column:
+    """The address that a link ``target`` on the page ``source`` leads to, without its fragment (RFC 3986, 5.2)."""
+    target = F.regexp_replace(target, "#.*", "")
+    scheme, root = F.regexp_extract(source, r"^[^:/?#]*:", 0), F.regexp_extract(source, r"^[^:/?#]*://[^/?#]*", 0)
+    path, query = F.regexp_extract(target, r"^[^?]*", 0), F.regexp_extract(target, r"\?.*", 0)
+    folder = F.regexp_extract(path_of(source), r"^.*/", 0)
+    beside = F.concat(F.when(folder == "", F.lit("/")).otherwise(folder), path)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target == "", F.regexp_replace(source, "#.*", ""))
+        .when(path == "", F.concat(root, path_of(source), query))
+        .otherwise(F.concat(root, _without_dots(F.when(path.startswith("/"), path).otherwise(beside)), query))
+    )
+
+
 def _longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The fitting rule with the longest text, as ``struct(size, rule, verdict)``, or null."""
     fitting = [
@@ -51,10 +84,8 @@ def page_links(pages: DataFrame) -> DataFrame:
     found = pages.where("url is not null and html is not null").select(
         F.col("url").alias("source"), F.explode(targets).alias("target")
     )
-    root = F.regexp_extract("source", r"^[^:]*://[^/?#]*", 0)
-    return found.where("target <> ''").withColumn(
-        "target", F.when(F.col("target").startswith("/"), F.concat(root, "target")).otherwise(F.col("target"))
-    )
+    target = F.regexp_replace("target", "(?i)&(amp|#38|#x26);", "&")
+    return found.where("target <> ''").select("source", resolved(F.col("source"), target).alias("target"))
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -64,26 +95,23 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> Dat
     verdict of its aliases: those connected by ``links(source, target)``,
     directly or through others. An allow rule on any alias goes before block
     rules; without either the address is allowed. A null or malformed address
-    has an empty host and path and is allowed. ``rules`` is a short list that
-    becomes part of the expression.
+    has an empty host and path and is allowed. Addresses that differ in their
+    query string are different ones, though rules see only host and path.
+    ``rules`` is a short list that becomes part of the expression.
     """
-    def key(url: str) -> Column:
-        return F.concat(host_of(F.col(url)), path_of(F.col(url)))
-
-    edges = links.select(key("source").alias("a"), key("target").alias("b")).where("a <> '' and b <> ''")
+    edges = links.select(_key(F.col("source")).alias("a"), _key(F.col("target")).alias("b")).where("a <> '' and b <> ''")
     aliases = connected_components(edges)
-    slash = F.instr("node", "/")
-    node_host = F.when(slash > 0, F.substring_index("node", "/", 1)).otherwise(F.col("node"))
-    node_path = F.when(slash > 0, F.expr("substring(node, instr(node, '/'))")).otherwise(F.lit(""))
+    node_host, node_path = (F.regexp_extract("node", "^([^/?]*)([^?]*)", i) for i in (1, 2))
     ruled = aliases.withColumn("_own", _longest_rule(node_host, node_path, rules)["verdict"])
     groups = ruled.groupBy("component").agg(F.min("_own").alias("_group"))  # 'allow' sorts before 'block'
     inherited = aliases.join(groups.where("_group is not null"), "component").select(
         F.col("node").alias("_key"), "_group"
     )
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    judged = pages.select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    judged = pages.select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                          _key(F.col("url")).alias("_key"))
     judged = judged.withColumn("_rule", _longest_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumn("_key", F.concat("host", "path")).join(inherited, "_key", "left")
+    judged = judged.join(inherited, "_key", "left")
     return judged.select(
         *kept, "host", "path", F.col("_rule.rule").alias("rule"),
         F.coalesce("_rule.verdict", "_group", F.lit("allow")).alias("verdict"),

@@ -8,9 +8,11 @@ from __future__ import annotations
 import os
 import random
 import re
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -18,7 +20,7 @@ from roadlake.llm import decontamination, html_text, jobs, language, near_dedup,
 from roadlake.llm.components import connected_components
 from roadlake.llm.storage import new_folder
 from roadlake.llm.tokens import encode
-from roadlake.llm.url_rules import Rule, judge_urls, page_links
+from roadlake.llm.url_rules import Rule, judge_urls, page_links, resolved
 
 TEXT = "doc_id long, text string, source string"
 
@@ -239,6 +241,26 @@ def test_url_rules_and_aliases(spark):
     }
 
 
+def test_link_targets_resolve_like_in_a_browser(spark):
+    targets = ["http://x.org/a", "//x.org/a?b", "/r/../s", "new.html", "../x", "./", "..", "../../../g", "?p=2", "#top", "a/./b?c=../d#e"]
+    sources = ["https://h.com/d/e/page?id=1#f", "http://h.com"]
+    rows = [(s, t, urljoin(s, t).partition("#")[0]) for s in sources for t in targets]
+    rows = [(s, t, u) for s, t, u in rows if s != "http://h.com" or not t.startswith(".")]
+    found = spark.createDataFrame(rows, "s string, t string, u string").select("s", "t", "u", resolved(F.col("s"), F.col("t")).alias("r"))
+    assert [r for r in found.collect() if r["r"] != r["u"]] == []
+
+
+def test_relative_aliases_and_query_strings(spark):
+    link = "<link rel=canonical href='{}'>"
+    pages = spark.createDataFrame([
+        (1, "http://a.org/d/view?id=1&x=2", link.format("//bad.com/x/1")), (2, "http://a.org/d/view?id=2", ""),
+        (3, "http://a.org/d/old", link.format("view?id=1&amp;x=2")), (4, "http://a.org/other/", link.format("../d/old")),
+        (5, "http://a.org/d/view", None),
+    ], "page_id long, url string, html string")
+    judged = judge_urls(pages, page_links(pages), [Rule("block", "bad.com", "/x/")])
+    assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_languages_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
     english = "the weather was good and they went to the house with their friends that morning"
     german = "das wetter war schön und sie gingen mit ihren freunden zum haus an diesem morgen"
