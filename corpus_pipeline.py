@@ -18,8 +18,10 @@ from roadlake.session import ship_library
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null texts included: they have no language."""
     ship_library(spark)
-    named = language.identify(docs, language.train(docs))
-    return named.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    return language.identify(docs, model).where(F.size("lang_spans") > 0).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Character triples are counted in this many buckets, which bounds the model whatever the corpus.
@@ -122,13 +122,24 @@ def _spans(starts: np.ndarray, sizes: np.ndarray, path: np.ndarray, languages: l
             for i, j in zip(first, last, strict=True)]
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter; false for null."""
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(_letters(t or "").any()) for t in texts], dtype=bool)
+
+    return check(text)
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred, score, lang_spans`` to ``docs(text, ...)``.
 
     ``lang_pred`` is the language of most letters, ``score`` its share of
     them, and ``lang_spans`` the runs of words in one language (code points,
     end exclusive). Null texts and texts without a letter get ``und``, 0 and
-    no spans. Columns of these names are replaced.
+    no spans, as does every text if the model knows no language. Columns of these
+    names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -261,6 +261,13 @@ def test_relative_aliases_and_query_strings(spark):
     assert {r["page_id"]: r["verdict"] for r in judged.collect()} == {1: "block", 2: "allow", 3: "block", 4: "block", 5: "allow"}
 
 
+def test_pipeline_keeps_texts_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "слова", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 4]
+
+
 def test_languages_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
     english = "the weather was good and they went to the house with their friends that morning"
     german = "das wetter war schön und sie gingen mit ihren freunden zum haus an diesem morgen"
