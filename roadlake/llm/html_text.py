@@ -46,6 +46,15 @@ LABELLED_BLOCKS = [
     (7, 0.0, 2, 1.0, 70, 0.0, 0, 0, 1), (14, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1), (3, 1.0, 3, 1.0, 3, 1.0, 0, 0, 0),
     (8, 0.9, 2, 1.0, 4, 1.0, 0, 0, 0), (20, 0.8, 5, 1.0, 6, 0.9, 0, 0, 0), (4, 0.0, 3, 1.0, 3, 1.0, 0, 0, 0),
     (6, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0), (5, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0), (40, 0.7, 10, 0.9, 8, 0.8, 0, 0, 0),
+    (300, 0.2, 7, 0.0, 14, 0.0, 0, 0, 1), (14, 0.8, 0, 0.0, 14, 0.0, 0, 0, 0), (120, 1.0, 2, 1.0, 90, 1.0, 0, 0, 0),
+    (300, 0.2, 2, 1.0, 90, 1.0, 0, 0, 1), (2, 0.0, 3, 0.0, 200, 0.1, 0, 0, 1), (5, 0.0, 14, 0.0, 200, 0.1, 0, 0, 1),
+    (5, 0.0, 90, 1.0, 90, 1.0, 0, 0, 0), (5, 0.0, 45, 0.0, 2, 1.0, 0, 0, 1), (5, 0.0, 3, 0.0, 8, 1.0, 0, 1, 1),
+    (2, 0.0, 3, 0.0, 30, 0.9, 0, 0, 0), (2, 0.0, 7, 0.0, 90, 1.0, 0, 0, 1), (5, 0.0, 0, 0.0, 14, 0.0, 0, 0, 1),
+    (5, 0.0, 0, 0.0, 30, 0.9, 0, 0, 0), (2, 0.0, 30, 0.9, 200, 0.1, 0, 0, 1), (5, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0),
+    (120, 1.0, 200, 0.1, 7, 0.0, 0, 0, 0), (2, 0.0, 200, 0.1, 2, 1.0, 0, 0, 1), (35, 0.1, 2, 1.0, 45, 0.0, 0, 0, 1),
+    (2, 0.0, 30, 0.9, 0, 0.0, 0, 0, 0), (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (14, 0.0, 0, 0.0, 2, 1.0, 0, 0, 1),
+    (80, 0.0, 7, 0.0, 0, 0.0, 0, 0, 1), (2, 0.0, 90, 1.0, 45, 0.0, 0, 0, 1), (2, 0.0, 8, 1.0, 7, 0.0, 0, 0, 1),
+    (5, 0.0, 2, 1.0, 7, 0.0, 0, 0, 1), (2, 0.0, 200, 0.1, 0, 0.0, 0, 0, 1), (2, 0.0, 8, 1.0, 90, 1.0, 0, 0, 0),
 ]
 
 

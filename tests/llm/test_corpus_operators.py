@@ -210,6 +210,15 @@ def test_main_text_leaves_the_frame_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_main_text_without_article_tags():
+    long, short = "some words of a long paragraph " * 50, "This short paragraph has no more than twelve words in it."
+    links = "<ul>" + "<li><a href=/x>Another page of this site</a></li>" * 6 + "</ul>"
+    frame = "<nav><a href=/>Home</a></nav>{}<footer>Our address</footer>"
+    assert html_text.main_text(frame.format(f"<div><h1>News</h1><p>{long}</p></div>")) == "News " + long.strip()
+    assert html_text.main_text(frame.format(f"<div><p>{short}</p><p>{short}</p></div>")) == f"{short} {short}"
+    assert html_text.main_text(frame.format(f"<div><p>{long}</p>{links}</div>")) == long.strip()
+
+
 def test_search_equals_scoring_every_document(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["w" + str(i) for i in range(60)], k=rng.randrange(1, 40))) for _ in range(300)]
