@@ -22,39 +22,67 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn del em font i ins kbd mark q s samp small span strong sub sup "
                     "time tt u var wbr img".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Containers whose role shows in the tag, the role attribute, or a word of the class or id.
+# Containers that frame the page by their tag or role attribute, and words of a class or id that hint at it.
 _FRAME_TAGS = frozenset("nav footer header aside form menu dialog head".split())
 _MAIN_TAGS = frozenset("article main".split())
 _FRAME_WORDS = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal newsletter "
     "subscribe signup login nav navigation navbar menu breadcrumb breadcrumbs sidebar widget footer header masthead "
     "comment comments reply replies disqus share sharing social related recommended toolbar pagination pager".split())
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An article has a header of its own, which holds its title.
+_TITLE_WORDS = frozenset("header masthead".split())
 
 # Labelled blocks: words, link density, words and link density of the block before, the same of the
-# block after, inside a framing container, inside an article, and whether the block is main text.
+# block after, a heading, inside a container named like a frame, inside a framing container, inside an
+# article, and whether the block is main text.
 LABELLED_BLOCKS = [
-    (1, 1.0, 1, 1.0, 1, 1.0, 1, 0, 0), (2, 1.0, 0, 0.0, 2, 1.0, 1, 0, 0), (9, 0.0, 1, 1.0, 12, 0.0, 1, 0, 0),
-    (40, 0.0, 3, 1.0, 80, 0.0, 1, 0, 0), (12, 0.1, 90, 0.0, 0, 0.0, 1, 0, 0), (25, 0.0, 60, 0.0, 30, 0.0, 1, 1, 0),
-    (6, 1.0, 50, 0.0, 70, 0.0, 1, 1, 0), (90, 0.0, 50, 0.0, 10, 0.0, 1, 1, 0), (120, 0.0, 4, 0.0, 60, 0.0, 1, 0, 0),
-    (1, 0.0, 40, 0.0, 60, 0.0, 0, 1, 1), (3, 0.0, 10, 0.0, 2, 0.0, 0, 1, 1), (12, 0.0, 9, 0.0, 80, 0.0, 0, 1, 1),
-    (80, 0.0, 12, 0.0, 60, 0.0, 0, 1, 1), (200, 0.1, 80, 0.0, 12, 0.0, 0, 1, 1), (30, 0.4, 60, 0.0, 40, 0.0, 0, 1, 1),
-    (5, 1.0, 3, 1.0, 4, 1.0, 0, 1, 1), (9, 0.8, 60, 0.0, 3, 1.0, 0, 1, 1), (12, 0.0, 2, 1.0, 5, 0.9, 0, 1, 1),
-    (2, 0.5, 4, 1.0, 2, 1.0, 0, 1, 1), (70, 0.0, 3, 1.0, 2, 1.0, 0, 1, 1), (6, 0.9, 0, 0.0, 3, 1.0, 0, 1, 1),
-    (4, 1.0, 70, 0.0, 50, 0.0, 0, 1, 1), (2, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1), (60, 0.0, 50, 0.0, 40, 0.0, 0, 0, 1),
-    (35, 0.1, 8, 0.0, 70, 0.0, 0, 0, 1), (90, 0.2, 60, 0.0, 3, 1.0, 0, 0, 1), (8, 0.0, 45, 0.0, 60, 0.0, 0, 0, 1),
-    (7, 0.0, 2, 1.0, 70, 0.0, 0, 0, 1), (14, 0.0, 60, 0.0, 3, 1.0, 0, 0, 1), (3, 1.0, 3, 1.0, 3, 1.0, 0, 0, 0),
-    (8, 0.9, 2, 1.0, 4, 1.0, 0, 0, 0), (20, 0.8, 5, 1.0, 6, 0.9, 0, 0, 0), (4, 0.0, 3, 1.0, 3, 1.0, 0, 0, 0),
-    (6, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0), (5, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0), (40, 0.7, 10, 0.9, 8, 0.8, 0, 0, 0),
-    (300, 0.2, 7, 0.0, 14, 0.0, 0, 0, 1), (14, 0.8, 0, 0.0, 14, 0.0, 0, 0, 0), (120, 1.0, 2, 1.0, 90, 1.0, 0, 0, 0),
-    (300, 0.2, 2, 1.0, 90, 1.0, 0, 0, 1), (2, 0.0, 3, 0.0, 200, 0.1, 0, 0, 1), (5, 0.0, 14, 0.0, 200, 0.1, 0, 0, 1),
-    (5, 0.0, 90, 1.0, 90, 1.0, 0, 0, 0), (5, 0.0, 45, 0.0, 2, 1.0, 0, 0, 1), (5, 0.0, 3, 0.0, 8, 1.0, 0, 1, 1),
-    (2, 0.0, 3, 0.0, 30, 0.9, 0, 0, 0), (2, 0.0, 7, 0.0, 90, 1.0, 0, 0, 1), (5, 0.0, 0, 0.0, 14, 0.0, 0, 0, 1),
-    (5, 0.0, 0, 0.0, 30, 0.9, 0, 0, 0), (2, 0.0, 30, 0.9, 200, 0.1, 0, 0, 1), (5, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0),
-    (120, 1.0, 200, 0.1, 7, 0.0, 0, 0, 0), (2, 0.0, 200, 0.1, 2, 1.0, 0, 0, 1), (35, 0.1, 2, 1.0, 45, 0.0, 0, 0, 1),
-    (2, 0.0, 30, 0.9, 0, 0.0, 0, 0, 0), (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (14, 0.0, 0, 0.0, 2, 1.0, 0, 0, 1),
-    (80, 0.0, 7, 0.0, 0, 0.0, 0, 0, 1), (2, 0.0, 90, 1.0, 45, 0.0, 0, 0, 1), (2, 0.0, 8, 1.0, 7, 0.0, 0, 0, 1),
-    (5, 0.0, 2, 1.0, 7, 0.0, 0, 0, 1), (2, 0.0, 200, 0.1, 0, 0.0, 0, 0, 1), (2, 0.0, 8, 1.0, 90, 1.0, 0, 0, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 1, 0, 0), (2, 1.0, 0, 0.0, 2, 1.0, 0, 0, 1, 0, 0),
+    (9, 0.0, 1, 1.0, 12, 0.0, 0, 0, 1, 0, 0), (40, 0.0, 3, 1.0, 80, 0.0, 0, 0, 1, 0, 0),
+    (12, 0.1, 90, 0.0, 0, 0.0, 0, 0, 1, 0, 0), (25, 0.0, 60, 0.0, 30, 0.0, 0, 0, 1, 1, 0),
+    (6, 1.0, 50, 0.0, 70, 0.0, 0, 0, 1, 1, 0), (90, 0.0, 50, 0.0, 10, 0.0, 0, 0, 1, 1, 0),
+    (120, 0.0, 4, 0.0, 60, 0.0, 0, 0, 1, 0, 0), (1, 0.0, 40, 0.0, 60, 0.0, 0, 0, 0, 1, 1),
+    (3, 0.0, 10, 0.0, 2, 0.0, 0, 0, 0, 1, 1), (12, 0.0, 9, 0.0, 80, 0.0, 0, 0, 0, 1, 1),
+    (80, 0.0, 12, 0.0, 60, 0.0, 0, 0, 0, 1, 1), (200, 0.1, 80, 0.0, 12, 0.0, 0, 0, 0, 1, 1),
+    (30, 0.4, 60, 0.0, 40, 0.0, 0, 0, 0, 1, 1), (5, 1.0, 3, 1.0, 4, 1.0, 0, 0, 0, 1, 1),
+    (9, 0.8, 60, 0.0, 3, 1.0, 0, 0, 0, 1, 1), (12, 0.0, 2, 1.0, 5, 0.9, 0, 0, 0, 1, 1),
+    (2, 0.5, 4, 1.0, 2, 1.0, 0, 0, 0, 1, 1), (70, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0, 1, 1),
+    (6, 0.9, 0, 0.0, 3, 1.0, 0, 0, 0, 1, 1), (4, 1.0, 70, 0.0, 50, 0.0, 0, 0, 0, 1, 1),
+    (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 1, 1), (60, 0.0, 50, 0.0, 40, 0.0, 0, 0, 0, 0, 1),
+    (35, 0.1, 8, 0.0, 70, 0.0, 0, 0, 0, 0, 1), (90, 0.2, 60, 0.0, 3, 1.0, 0, 0, 0, 0, 1),
+    (8, 0.0, 45, 0.0, 60, 0.0, 0, 0, 0, 0, 1), (7, 0.0, 2, 1.0, 70, 0.0, 0, 0, 0, 0, 1),
+    (14, 0.0, 60, 0.0, 3, 1.0, 0, 0, 0, 0, 1), (3, 1.0, 3, 1.0, 3, 1.0, 0, 0, 0, 0, 0),
+    (8, 0.9, 2, 1.0, 4, 1.0, 0, 0, 0, 0, 0), (20, 0.8, 5, 1.0, 6, 0.9, 0, 0, 0, 0, 0),
+    (4, 0.0, 3, 1.0, 3, 1.0, 0, 0, 0, 0, 0), (6, 0.0, 4, 0.0, 2, 1.0, 0, 0, 0, 0, 0),
+    (5, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0, 0, 0), (40, 0.7, 10, 0.9, 8, 0.8, 0, 0, 0, 0, 0),
+    (300, 0.2, 7, 0.0, 14, 0.0, 0, 0, 0, 0, 1), (14, 0.8, 0, 0.0, 14, 0.0, 0, 0, 0, 0, 0),
+    (120, 1.0, 2, 1.0, 90, 1.0, 0, 0, 0, 0, 0), (300, 0.2, 2, 1.0, 90, 1.0, 0, 0, 0, 0, 1),
+    (2, 0.0, 3, 0.0, 200, 0.1, 0, 0, 0, 0, 1), (5, 0.0, 14, 0.0, 200, 0.1, 0, 0, 0, 0, 1),
+    (5, 0.0, 90, 1.0, 90, 1.0, 0, 0, 0, 0, 0), (5, 0.0, 45, 0.0, 2, 1.0, 0, 0, 0, 0, 1),
+    (5, 0.0, 3, 0.0, 8, 1.0, 0, 0, 0, 1, 1), (2, 0.0, 3, 0.0, 30, 0.9, 0, 0, 0, 0, 0),
+    (2, 0.0, 7, 0.0, 90, 1.0, 0, 0, 0, 0, 1), (5, 0.0, 0, 0.0, 14, 0.0, 0, 0, 0, 0, 1),
+    (5, 0.0, 0, 0.0, 30, 0.9, 0, 0, 0, 0, 0), (2, 0.0, 30, 0.9, 200, 0.1, 0, 0, 0, 0, 1),
+    (5, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0, 0, 0), (120, 1.0, 200, 0.1, 7, 0.0, 0, 0, 0, 0, 0),
+    (2, 0.0, 200, 0.1, 2, 1.0, 0, 0, 0, 0, 1), (35, 0.1, 2, 1.0, 45, 0.0, 0, 0, 0, 0, 1),
+    (2, 0.0, 30, 0.9, 0, 0.0, 0, 0, 0, 0, 0), (2, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0, 0, 0),
+    (14, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0, 0, 1), (80, 0.0, 7, 0.0, 0, 0.0, 0, 0, 0, 0, 1),
+    (2, 0.0, 90, 1.0, 45, 0.0, 0, 0, 0, 0, 1), (2, 0.0, 8, 1.0, 7, 0.0, 0, 0, 0, 0, 1),
+    (5, 0.0, 2, 1.0, 7, 0.0, 0, 0, 0, 0, 1), (2, 0.0, 200, 0.1, 0, 0.0, 0, 0, 0, 0, 1),
+    (2, 0.0, 8, 1.0, 90, 1.0, 0, 0, 0, 0, 0), (14, 0.0, 0, 0.0, 45, 0.0, 0, 1, 0, 0, 0),
+    (14, 0.8, 7, 0.0, 14, 0.0, 1, 1, 0, 1, 0), (14, 0.0, 30, 0.9, 45, 0.0, 1, 0, 0, 1, 1),
+    (2, 0.0, 8, 1.0, 200, 0.1, 0, 1, 0, 0, 0), (5, 0.0, 90, 1.0, 7, 0.0, 1, 0, 0, 0, 1),
+    (35, 0.1, 3, 0.0, 2, 1.0, 0, 1, 0, 1, 1), (3, 1.0, 8, 1.0, 45, 0.0, 0, 1, 0, 1, 0),
+    (35, 0.1, 14, 0.0, 3, 0.0, 0, 1, 0, 0, 0), (5, 0.0, 8, 1.0, 200, 0.1, 0, 1, 0, 1, 0),
+    (5, 0.0, 7, 0.0, 0, 0.0, 1, 1, 0, 0, 0), (8, 1.0, 0, 0.0, 30, 0.9, 1, 1, 0, 0, 0),
+    (2, 0.0, 3, 0.0, 90, 1.0, 0, 1, 0, 0, 0), (80, 0.0, 90, 1.0, 0, 0.0, 0, 1, 0, 1, 1),
+    (14, 0.0, 30, 0.9, 8, 1.0, 1, 1, 0, 1, 1), (3, 1.0, 90, 1.0, 7, 0.0, 1, 1, 0, 0, 0),
+    (14, 0.0, 8, 1.0, 45, 0.0, 1, 1, 0, 1, 1), (5, 0.0, 2, 1.0, 45, 0.0, 1, 1, 0, 1, 1),
+    (8, 0.0, 200, 0.1, 7, 0.0, 1, 1, 0, 1, 0), (8, 0.0, 0, 0.0, 3, 0.0, 1, 1, 0, 0, 0),
+    (5, 0.0, 30, 0.9, 14, 0.0, 1, 1, 0, 1, 1), (300, 0.2, 90, 1.0, 200, 0.1, 0, 1, 0, 1, 1),
+    (14, 0.0, 200, 0.1, 45, 0.0, 1, 1, 0, 1, 1), (5, 0.0, 3, 0.0, 90, 1.0, 1, 1, 0, 1, 0),
+    (5, 0.0, 30, 0.9, 30, 0.9, 0, 1, 0, 1, 0), (14, 0.0, 7, 0.0, 90, 1.0, 0, 1, 0, 0, 0),
+    (8, 0.0, 8, 1.0, 14, 0.0, 1, 1, 0, 1, 1), (5, 0.0, 200, 0.1, 200, 0.1, 1, 1, 0, 1, 1),
 ]
 
 
@@ -62,23 +90,28 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
+    heading: bool
+    named: bool
     framed: bool
     article: bool
 
 
-def _role(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether a container frames the page, and whether it holds the article."""
-    values = " ".join("".join(m) for m in _ATTRIBUTE.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", values)) if values else set()
-    framing = tag in _FRAME_TAGS and not (tag == "header" and in_article)
-    return framing or (tag not in ("body", "html", *_MAIN_TAGS) and bool(words & _FRAME_WORDS)), tag in _MAIN_TAGS
+def _role(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether a container is named like a frame, whether it is one, and whether it holds the article."""
+    if tag in ("body", "html", *_MAIN_TAGS, *_HEADINGS):
+        return False, False, tag in _MAIN_TAGS
+    names, roles = set(), set()
+    for kind, *value in _ATTRIBUTE.findall(attributes):
+        (roles if kind.lower() == "role" else names).update(re.split(r"[^a-z]+", "".join(value).lower()))
+    named = bool(names & (_FRAME_WORDS - _TITLE_WORDS if in_article else _FRAME_WORDS))
+    return named, tag in _FRAME_TAGS and not (tag == "header" and in_article) or bool(roles & _FRAME_WORDS), False
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with white space and character references resolved."""
     found: list[Block] = []
     parts: list[tuple[str, bool]] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, bool]] = []
     links = 0
 
     def close() -> None:
@@ -86,8 +119,8 @@ def blocks(page: str) -> list[Block]:
         if text:
             linked = sum(len(p.split()) for p, in_link in parts if in_link)
             words = len(text.split())
-            framed, article = open_tags[-1][1:] if open_tags else (False, False)
-            found.append(Block(text, words, min(1.0, linked / words), framed, article))
+            tag, *roles = open_tags[-1] if open_tags else ("", False, False, False)
+            found.append(Block(text, words, min(1.0, linked / words), tag in _HEADINGS, *roles))
         parts.clear()
 
     at = 0
@@ -106,9 +139,9 @@ def blocks(page: str) -> list[Block]:
         if tag in _VOID or tag == "p":
             continue
         if not closing:
-            framed, article = open_tags[-1][1:] if open_tags else (False, False)
-            framing, main = _role(tag, token[4], article)
-            open_tags.append((tag, framed or framing, article or main))
+            named, framed, article = open_tags[-1][1:] if open_tags else (False, False, False)
+            naming, framing, main = _role(tag, token[4], article)
+            open_tags.append((tag, named or naming, framed or framing, article or main))
         else:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
@@ -147,11 +180,11 @@ def block_tree() -> tuple | bool:
 def main_text(page: str | None) -> str:
     """Main blocks of a page joined by spaces; empty for a null page or one without main text."""
     found = blocks(page or "")
-    edge = Block("", 0, 0.0, False, False)
+    edge = Block("", 0, 0.0, False, False, False, False)
     kept = []
     for before, block, after in zip([edge, *found], found, [*found[1:], edge], strict=False):
         row = (block.words, block.link_density, before.words, before.link_density, after.words, after.link_density,
-               block.framed, block.article)
+               block.heading, block.named, block.framed, block.article)
         node = block_tree()
         while isinstance(node, tuple):
             feature, limit, below, above = node

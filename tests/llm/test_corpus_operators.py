@@ -219,6 +219,19 @@ def test_main_text_without_article_tags():
     assert html_text.main_text(frame.format(f"<div><p>{long}</p>{links}</div>")) == long.strip()
 
 
+def test_main_text_keeps_sections_named_like_a_frame():
+    long = "some words of a long paragraph " * 8
+    page = f"""<article><div class="article-header"><h1>Networks</h1><p>By A. Writer</div>
+    <h2 id="social-structure">Social structure</h2><p>{long}</p>
+    <section id="related-work"><h2>Related work</h2><p>{long}</p></section>
+    <section id="widget-api"><h3>Widget API</h3><p>{long}</p><p>{long}</p></section>
+    <div class="share">Share this</div><div class="related"><h3>Related</h3><ul><li><a href=/1>One more article</a><li>
+    <a href=/2>Another article</a></ul></div></article>"""
+    text = long.strip()
+    assert html_text.main_text(page) == (
+        f"Networks By A. Writer Social structure {text} Related work {text} Widget API {text} {text}")
+
+
 def test_search_equals_scoring_every_document(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["w" + str(i) for i in range(60)], k=rng.randrange(1, 40))) for _ in range(300)]
