@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, search, token_store, url_rules
-from roadlake.llm.storage import new_folder
+from roadlake.llm.storage import new_folder, written
 from roadlake.llm.url_rules import Rule
 from roadlake.session import checkpoint_root, ship_library
 
@@ -91,8 +91,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; every fifth one is held out from training."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
-    model = quality.train(docs.where(~held_out), table(spark, data_dir, "labels"))
-    scored = quality.score(docs.withColumn("held_out", held_out), model)
+    forms = written(quality.measured(docs.withColumn("held_out", held_out)), "text-forms")
+    model = quality.train(forms.where("not held_out"), table(spark, data_dir, "labels"))
+    scored = quality.score(forms, model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from roadlake.llm import decontamination, html_text, jobs, language, near_dedup, packing, pii, search, token_store
+from roadlake.llm import decontamination, html_text, jobs, language, near_dedup, packing, pii, quality, search, token_store
 from roadlake.llm.components import connected_components
-from roadlake.llm.storage import new_folder
+from roadlake.llm.storage import new_folder, written
 from roadlake.llm.tokens import encode
 from roadlake.llm.url_rules import Rule, judge_urls, page_links, resolved
 
@@ -333,6 +333,19 @@ def test_held_out_accuracy_of_language_and_quality(spark, sf001):
     assert scored.where("predicted = quality").count() >= 0.93 * scored.count()
 
 
+def test_quality_learns_from_every_unlabelled_text(spark, monkeypatch):
+    rng = random.Random(15)
+    texts = [" ".join(_words(rng, rng.randrange(5, 80))) + "." for _ in range(60)]
+    texts += ["".join(rng.choices("#$ 0123\n", k=rng.randrange(20, 200))) for _ in range(60)] + [texts[0]] * 60
+    forms = written(quality.measured(spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], TEXT)), "forms")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(40, 80)], "doc_id long, quality int")
+    whole = quality.train(forms, labels)
+    monkeypatch.setattr(quality, "SAMPLE", 20)
+    assert np.allclose(quality.train(forms, labels).weights, whole.weights, atol=1e-3)
+    scores = {r["doc_id"]: r["score"] for r in quality.score(forms, whole).collect()}
+    assert min(scores[i] for i in range(40)) > 0.5 > max(scores[i] for i in range(80, 120))
+
+
 def test_personal_data_equals_plain_patterns(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()
     mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
