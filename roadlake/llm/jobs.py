@@ -7,12 +7,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm import decontamination, html_text, language, near_dedup, packing, pii, quality, search, token_store, url_rules
+from roadlake.llm import (
+    decontamination,
+    html_text,
+    importance,
+    language,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    search,
+    sentence_pieces,
+    token_store,
+    url_rules,
+    whitening,
+)
 from roadlake.llm.storage import new_folder, written
 from roadlake.llm.url_rules import Rule
 from roadlake.session import checkpoint_root, ship_library
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 URL_RULES = [
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -28,8 +43,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(parts: int) -> Column:
@@ -109,3 +124,36 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
     return search.search(docs, queries, k=10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, a row each.
+
+    ``deviation`` is null where it exceeds a long; only billions of vectors get there.
+    """
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    if model is None or not model.explained:
+        none = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], f"vec_id {vectors.schema['vec_id'].dataType.simpleString()}, {none}")
+    white = whitening.whiten(vectors, model, "vec_id")
+    rows = white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+        F.get(F.lit(model.explained), F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark in their words."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, table(spark, data_dir, "benchmark"), percent=10, longest=1, seed=2024)
+
+
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and the digest of the text they decode to."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_documents(docs, tokenizer_path(PIECE_FILE))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
