@@ -96,10 +96,10 @@ def period_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(silver: DataFrame) -> DataFrame:
+def fact_rows(silver: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """Graded rows in the shape of the fact (test export dropped), before deduplication."""
     rows = exclude_source_files(silver).withColumn("gold_record_id", natural_key_hash())
-    return period_flags(rows).select(*FACT_COLUMNS)
+    return period_flags(rows).select(*columns)
 
 
 def hourly_fact(silver: DataFrame) -> DataFrame:

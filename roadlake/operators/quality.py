@@ -8,6 +8,8 @@ flow does not make the speed unusable and vice versa.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def usability_flags() -> dict[str, Column]:
     }
 
 
-def silver_measurements(staging: DataFrame) -> DataFrame:
+def silver_measurements(staging: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Staging plus measurement date and hour (of the period start), status and usability."""
     graded = staging.withColumns(
         {
@@ -64,7 +66,7 @@ def silver_measurements(staging: DataFrame) -> DataFrame:
             **usability_flags(),
         }
     )
-    return graded.select(*SILVER_COLUMNS)
+    return graded.select(*SILVER_COLUMNS, *extra_fields)
 
 
 def site_profile(silver: DataFrame) -> DataFrame:

@@ -115,13 +115,13 @@ def exclusion_flags(df: DataFrame, list_col: str = "technical_exclusion") -> Dat
     )
 
 
-def staging_rows(raw: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Typed rows of loaded batches, raw copies still included."""
+def staging_rows(raw: DataFrame, ledger: DataFrame, extra_fields: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of loaded batches, raw copies still included. ``extra_fields`` of the payload follow as text."""
     joined = loaded_batch_join(raw, ledger)
-    staged = payload_extract(joined, STANDARD_FIELDS).drop("source_payload")
+    staged = payload_extract(joined, (*STANDARD_FIELDS, *extra_fields)).drop("source_payload")
     staged = staged.withColumn("bronze_record_id", lineage_key("batch_id", "source_row_number"))
     staged = exclusion_flags(sentinel_to_null(typed_cast(staged)))
-    return staged.select(*STAGING_COLUMNS)
+    return staged.select(*STAGING_COLUMNS, *extra_fields)
 
 
 def staging_view(raw: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -359,19 +359,32 @@ def gold_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_incremental_lake(spark, data_dir).fact()
 
 
-def date_range_backfill(spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-03-31") -> DataFrame:
-    """Rebuild the fact and daily tables of one date range from all versions in
-    silver; returns daily totals. Every date partition of the range is replaced
-    (or emptied when no version remains), whatever it held before; partitions
-    outside the range are not written."""
-    import datetime as dt
+def column_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change the columns of the graded table and the fact between two incremental runs; returns the fact.
+
+    The first run covers the batches registered up to the lower median. Its
+    tables have the driving direction but not the deviation marker. The later
+    runs keep the usual columns, so the marker is NULL in rows of the first.
+    """
+    inputs = read_inputs(prepare(spark), data_dir)
+    root = f"{store.new_run_folder(spark, 'column_rollout')}/lake"
+    before = incremental.IncrementalLake(spark, root, ["rijrichting"], ["traffic_flow_deviation_exclusions"])
+    before.build_from(inputs.raw, incremental.ledger_as_of(inputs.ledger, incremental.lower_median_registration(inputs.ledger)))
+    after = incremental.IncrementalLake(spark, root)
+    after.build_from(inputs.raw, inputs.ledger)
+    after.build_from(inputs.raw, inputs.ledger)
+    return after.fact()
 
+
+def date_range_backfill(spark: SparkSession, data_dir: str, first: str = "2025-01-01", last: str = "2025-03-31") -> DataFrame:
+    """Delete the fact and daily rows of one date range, then rebuild them from all versions in
+    silver; returns daily totals. Rows of other dates are not written."""
     inputs = read_inputs(prepare(spark), data_dir)
     lake = _lake(spark, "date_range_backfill")
     lake.build_from(inputs.raw, inputs.ledger)
-    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
-    dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    lake.recompute_dates(dates, [r["batch_id"] for r in incremental.loaded_batch_ids(inputs.ledger).collect()])
+    dates = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("meetdatum"))
+    lake.delete_dates(dates)
+    lake.recompute_dates(dates)
     cols = ["meetdatum", "id_meetlocatie", "ndw_index", "rijstrook_rijbaan", "aantal_geleverde_tijdvakken",
             "som_uurintensiteit", "snelheid_gewogen_teller", "snelheid_gewicht", "dekking_intensiteit_pct"]
     return lake.daily_totals().select(*cols)
@@ -387,7 +400,7 @@ def batch_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
         return lake.fact()
     ledger = incremental.withdraw(inputs.ledger, batch)
     lake.gold_incremental(ledger)
-    lake.remove_from_silver([batch])
+    lake.remove_from_silver(inputs.ledger.where(F.col("batch_id") == batch))
     return lake.fact()
 
 

@@ -2,8 +2,8 @@
 
 The layers are plain Parquet folders. A table counts as published once its
 ``_SUCCESS`` marker exists, which the output committer writes after all files
-of a job are in place. Updates replace whole partitions (dynamic partition
-overwrite), the only row-level change Parquet allows.
+of a job are in place. Changes go to new folders, and readers pick the complete
+ones (:mod:`roadlake.plans.snapshots`, :class:`roadlake.plans.ingest.RawLayer`).
 """
 
 from __future__ import annotations
@@ -40,6 +40,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` that hold a ``_SUCCESS`` marker."""
+    fs, pattern = _fs(spark, path.rstrip("/") + "/*/_SUCCESS")
+    return sorted(str(found.getPath().getParent().getName()) for found in fs.globStatus(pattern) or [])
+
+
 def file_signature(spark: SparkSession, path: str) -> str:
     """Length and modification time of every file below a path, as text.
 
@@ -65,23 +71,12 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
-    replace_partitions: bool = False,
     append: bool = False,
 ) -> None:
-    """Write a DataFrame as Parquet.
-
-    ``replace_partitions`` overwrites only the partitions present in ``df``
-    (dynamic partition overwrite) and leaves all others untouched.
-    """
-    writer = df.write.format("parquet")
+    """Write a DataFrame as Parquet."""
+    writer = df.write.format("parquet").mode("append" if append else "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if append:
-        writer = writer.mode("append")
-    else:
-        writer = writer.mode("overwrite")
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
 
 
@@ -100,80 +95,3 @@ def read_table(
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
-
-class PartitionedTable:
-    """A Parquet table in a folder, registered in the session catalog so its
-    partitions can be replaced or emptied with ``INSERT OVERWRITE``.
-
-    ``replace`` overwrites exactly the partitions present in the new rows
-    (dynamic partition overwrite); ``clear`` empties named partitions, which a
-    dynamic overwrite cannot do because a partition without rows is not
-    written at all. Spark itself removes the replaced files.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]):
-        import hashlib
-
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_by = tuple(partition_by)
-        data_fields = [f for f in schema.fields if f.name not in self.partition_by]
-        part_fields = [schema[c] for c in self.partition_by]
-        self.schema = T.StructType(data_fields + part_fields)
-        self.name = "roadlake_" + hashlib.sha1(self.path.encode()).hexdigest()[:20]
-        self._registered = False
-
-    def _ensure(self) -> None:
-        if self._registered:
-            return
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        parts = ", ".join(f"`{c}`" for c in self.partition_by)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet PARTITIONED BY ({parts}) LOCATION '{self.path}'"
-        )
-        if exists(self.spark, self.path):
-            self.spark.sql(f"MSCK REPAIR TABLE {self.name}")
-        self._registered = True
-
-    def read(self) -> DataFrame:
-        if not exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def replace(self, df: DataFrame) -> None:
-        """Overwrite the partitions that occur in ``df``; other partitions stay as they are."""
-        self._ensure()
-        view = f"{self.name}_incoming"
-        df.select(*self.schema.fieldNames()).createOrReplaceTempView(view)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        old = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            parts = ", ".join(f"`{c}`" for c in self.partition_by)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({parts}) SELECT * FROM {view}")
-        finally:
-            self.spark.conf.set(key, old) if old is not None else self.spark.conf.unset(key)
-            self.spark.catalog.dropTempView(view)
-
-    def clear(self, partitions: Sequence[dict]) -> None:
-        """Empty the named partitions (each a mapping of partition column to value)."""
-        if not partitions:
-            return
-        self._ensure()
-        data_cols = [f for f in self.schema.fields if f.name not in self.partition_by]
-        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for values in partitions:
-            spec = ", ".join(f"`{c}` = {_sql_literal(values[c])}" for c in self.partition_by)
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) SELECT * FROM (SELECT {empty}) WHERE false")
-
-
-def _sql_literal(value) -> str:
-    import datetime as dt
-
-    if value is None:
-        raise ValueError("a partition value cannot be NULL here")
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, (int, float)):
-        return str(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

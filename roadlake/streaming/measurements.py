@@ -30,7 +30,7 @@ from roadlake.contract import RAW_SCHEMA
 from roadlake.functions.columns import is_total, minutes_between
 from roadlake.operators import dedup, quality, staging
 from roadlake.plans import store
-from roadlake.plans.incremental import IncrementalLake, date_filter
+from roadlake.plans.incremental import IncrementalLake
 from roadlake.session import prepare
 
 VERSION_STATE_SCHEMA = "t LONG, srn LONG, batch STRING"
@@ -105,17 +105,7 @@ def run_raw_to_fact(spark: SparkSession, landing: str, ledger: DataFrame, work_f
     lake = IncrementalLake(spark, f"{work_folder}/lake")
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
-        # Every emitted row beats the fact row of its key, so it replaces it;
-        # the touched dates are rewritten whole.
-        improved = batch.persist()
-        try:
-            dates = [r["meetdatum"] for r in improved.select("meetdatum").distinct().collect()]
-            if dates:
-                current = lake.fact_table.read().where(date_filter("meetdatum", dates)).select(*lake.fact_columns)
-                merged = dedup.keyed_upsert(current, improved.select(*lake.fact_columns), ["gold_record_id"])
-                lake.fact_table.replace(merged.hint("rebalance", "meetdatum"))
-        finally:
-            improved.unpersist()
+        lake.merge_fact_rows(batch)
 
     query = (
         current_fact_stream(graded_stream(raw_stream(spark, landing), ledger))
