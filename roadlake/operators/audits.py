@@ -131,6 +131,12 @@ def _cast_fails(field: str, value: Column) -> Column:
     return value.isNotNull() & ~ok
 
 
+def payload_fails_cast(payload: Column) -> Column:
+    """Whether any field of a payload has a value that the strict typed cast would reject."""
+    fields = TIMESTAMP_FIELDS + DECIMAL_FIELDS + ERROR_CODE_FIELDS
+    return F.greatest(*(F.coalesce(_cast_fails(f, payload_field(payload, f)), F.lit(False)) for f in fields))
+
+
 def cast_violations(raw: DataFrame) -> DataFrame:
     """Every raw field value, of any batch, that the strict typed cast would reject.
 

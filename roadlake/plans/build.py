@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadlake.operators import audits, quality, staging
 from roadlake.operators import checks as chk
 from roadlake.plans import ingest, store
 from roadlake.plans.incremental import IncrementalLake
@@ -88,8 +89,6 @@ def check_suite(tables: dict[str, DataFrame], ledger: DataFrame) -> DataFrame:
 
 def lake_check_suite(lake: IncrementalLake, ledger: DataFrame, raw: DataFrame) -> DataFrame:
     """The check suite over the raw tables and the tables of an incremental lake."""
-    from roadlake.operators import quality
-
     silver = lake.silver()
     tables = {
         "ingest_batches": ledger,
@@ -105,6 +104,24 @@ def lake_check_suite(lake: IncrementalLake, ledger: DataFrame, raw: DataFrame) -
     return check_suite(tables, ledger)
 
 
+def load_exports(
+    spark: SparkSession, files: DataFrame, manifest: DataFrame, layer: ingest.RawLayer, run_folder: str
+) -> DataFrame:
+    """Load exports by a manifest and report per file its request, its batch, and rows outside the requested period.
+
+    ``field_chars`` counts the characters of all fields in the file's raw rows. The
+    two counts of rows outside the period are NULL if the period lacks an end.
+    """
+    ingest.load_files(spark, files, layer, run_folder, manifest=manifest)
+    ledger, raw = layer.ledger(), layer.raw()
+    late = audits.late_rows(quality.silver_measurements(staging.staging_rows(raw, ledger)), ledger)
+    chars = F.length(F.array_join(F.map_values("source_payload"), "")).cast("bigint")
+    texts = raw.groupBy("batch_id").agg(F.sum(chars).alias("field_chars"))
+    return ledger.join(texts, "batch_id", "left").join(late, "batch_id", "left").select(
+        F.col("bron_object_key").alias("object_key"), *ingest.MANIFEST_SCHEMA.fieldNames()[2:], "status",
+        "aantal_records_geladen", "field_chars", "before_period", "after_period")
+
+
 def refresh(
     spark: SparkSession,
     files: DataFrame,

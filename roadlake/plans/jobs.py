@@ -326,6 +326,12 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.bronze_ingest(spark, files, layer, f"{folder}/run2")
 
 
+def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new and interrupted deliveries record by record, with bad records in quarantine."""
+    layer, folder = raw_layer(spark, data_dir, "quarantine_load")
+    return ingest.quarantine_ingest(spark, read_deliveries(spark, data_dir), layer, f"{folder}/run1")
+
+
 # -- incremental builds ----------------------------------------------------------------
 
 
