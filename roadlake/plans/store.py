@@ -92,6 +92,13 @@ def read_table(
     return df.select(*(columns or schema.fieldNames()))
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result below the checkpoint root and read it back."""
+    path = new_run_folder(df.sparkSession, purpose)
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
