@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.operators import analytics, approx, audits, dedup, graph, learning, metrics, quality
+from roadlake.operators import analytics, approx, audits, dedup, graph, learning, metrics, quality, revisions
 from roadlake.operators.staging import staging_view as _staging_view
 from roadlake.plans import build, incremental, ingest, store
 from roadlake.plans.layers import BUILD_ORDER, Layers, layers_for
@@ -220,6 +220,16 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.version_changes(_published(spark, data_dir, "silver_measurements"))
 
 
+def kpi_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published daily figures that each later delivery changed."""
+    return revisions.kpi_revisions(_published(spark, data_dir, "silver_measurements"))
+
+
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each correcting batch moved the flow and speed of the rows it replaced."""
+    return revisions.value_drift(_published(spark, data_dir, "silver_measurements"))
+
+
 def test_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = layers_for(spark, data_dir)
     return audits.test_export_diff(layers.silver(), layers.fact())
