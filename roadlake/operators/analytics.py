@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlake.functions.columns import ratio_double
+from roadlake.functions.columns import month_start, ratio_double
 from roadlake.operators.sql import layer_sql
 
 SERIES = ("id_meetlocatie", "ndw_index", "rijstrook_rijbaan")
@@ -245,6 +245,22 @@ def speed_flow_regression(fact: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_flow_balance(fact: DataFrame, registry: DataFrame) -> DataFrame:
+    """Monthly flow of each site and of the next one down the road, over the hours and lanes that both measured."""
+    usable = fact.where(F.col("is_totaalverkeer") & F.col("is_volledig_uur") & F.col("intensiteit_bruikbaar"))
+    place = ("ndw_index", "rijstrook_rijbaan", "start_meetperiode")
+    pairs = registry.where(F.col("opvolger") != F.col("id_meetlocatie")).select("id_meetlocatie", "opvolger")
+    own = usable.select("id_meetlocatie", *place, F.col("gem_intensiteit").alias("flow")).join(pairs, "id_meetlocatie")
+    following = usable.select(F.col("id_meetlocatie").alias("_site"), *(F.col(c).alias(f"_{c}") for c in place), F.col("gem_intensiteit").alias("_flow"))
+    matched = own.join(
+        following,
+        (F.col("opvolger") == F.col("_site")) & (F.col("start_meetperiode") == F.col("_start_meetperiode"))
+        & F.col("ndw_index").eqNullSafe(F.col("_ndw_index")) & F.col("rijstrook_rijbaan").eqNullSafe(F.col("_rijstrook_rijbaan")))
+    sums = matched.groupBy("id_meetlocatie", "opvolger", F.to_date(month_start("start_meetperiode")).alias("maand")).agg(
+        F.count("*").alias("hours"), F.sum("flow").cast("decimal(28,6)").alias("site_flow"), F.sum("_flow").cast("decimal(28,6)").alias("next_flow"))
+    return sums.withColumn("ratio", ratio_double(F.col("next_flow"), F.col("site_flow")))
+
+
 def flow_anomalies(fact: DataFrame, min_rows: int = 8, threshold: float = 3.0) -> DataFrame:
     """Usable hourly flows more than ``threshold`` population standard deviations
     from their series' mean at the same ISO weekday and hour."""
@@ -393,3 +409,20 @@ LANE_COVERAGE_MONTHLY_SQL = layer_sql(
          100.0 * sum(aantal_uurvakken_snelheid_bruikbaar) / nullif(sum(aantal_volledige_uurvakken), 0) AS dekking_snelheid
        FROM daily_totals GROUP BY ALL"""
 )
+
+NEIGHBOUR_FLOW_BALANCE_SQL = layer_sql(
+    """, wide AS (
+  SELECT nullif(trim(r.source_payload['id_meetlocatie'], ' '), '') AS site, nullif(trim(r.source_payload['opvolger'], ' '), '') AS opvolger,
+         row_number() OVER (PARTITION BY nullif(trim(r.source_payload['id_meetlocatie'], ' '), '')
+                            ORDER BY b.ingestietijdstip DESC, r.source_row_number DESC, r.batch_id DESC) AS n
+  FROM raw_once r JOIN ingest_batches b ON r.batch_id = b.batch_id AND b.status = 'loaded'
+  WHERE list_contains(map_keys(r.source_payload), 'naam_meetlocatie')
+), usable AS (SELECT * FROM measured WHERE is_totaalverkeer AND f_flow)
+SELECT w.site AS id_meetlocatie, w.opvolger, cast(date_trunc('month', a.start_meetperiode) AS DATE) AS maand, count(*) AS hours,
+       sum(a.gem_intensiteit) AS site_flow, sum(b.gem_intensiteit) AS next_flow,
+       cast(sum(b.gem_intensiteit) AS DOUBLE) / nullif(cast(sum(a.gem_intensiteit) AS DOUBLE), 0) AS ratio
+FROM wide w JOIN usable a ON a.id_meetlocatie = w.site
+JOIN usable b ON b.id_meetlocatie = w.opvolger AND b.start_meetperiode = a.start_meetperiode
+ AND b.ndw_index IS NOT DISTINCT FROM a.ndw_index AND b.rijstrook_rijbaan IS NOT DISTINCT FROM a.rijstrook_rijbaan
+WHERE w.n = 1 AND w.opvolger <> w.site GROUP BY ALL"""
+)

@@ -86,6 +86,48 @@ def payload_schema_drift(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def request_completeness(silver: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per export request, how many of the requested dates its own loaded batches delivered, and the missing span.
+
+    A batch requests the dates that its source period touches; the end is exclusive.
+    """
+    requests = ledger.where(F.col("aanvraag_id").isNotNull())
+    batches = requests.groupBy("aanvraag_id").agg(
+        F.count("*").alias("batches"), F.count_if(F.col("status") == "loaded").alias("loaded_batches"))
+    last = F.col("bron_periode_tot") - F.expr("interval 1 microsecond")
+    requested = requests.where(F.col("bron_periode_van") < F.col("bron_periode_tot")).select(
+        "aanvraag_id", F.explode(F.sequence(F.to_date("bron_periode_van"), F.to_date(last))).alias("meetdatum")).distinct()
+    delivered = silver.select("batch_id", "meetdatum").distinct().join(requests.select("batch_id", "aanvraag_id"), "batch_id")
+    delivered = delivered.select("aanvraag_id", "meetdatum", F.lit(True).alias("delivered")).distinct()
+    missing = F.col("delivered").isNull()
+    days = requested.join(delivered, ["aanvraag_id", "meetdatum"], "left").groupBy("aanvraag_id").agg(
+        F.count("*").alias("requested_days"), F.count("delivered").alias("delivered_days"), F.count_if(missing).alias("missing_days"),
+        F.min(F.when(missing, F.col("meetdatum"))).alias("first_missing"), F.max(F.when(missing, F.col("meetdatum"))).alias("last_missing"))
+    return batches.join(days, "aanvraag_id", "left").fillna(0, ["requested_days", "delivered_days", "missing_days"])
+
+
+def layer_reconciliation(
+    silver: DataFrame, fact: DataFrame, totals: DataFrame, by_category: DataFrame, daily_quality: DataFrame
+) -> DataFrame:
+    """Per date, where graded rows go: test export, superseded, fact, and the periods that each daily table publishes."""
+    total, category = F.col("is_totaalverkeer"), F.col("voertuigcategorie")
+    counts = [
+        silver.groupBy("meetdatum").agg(F.count("*").alias("silver_rows"), F.count_if(_is_test_export()).alias("test_rows")),
+        fact.groupBy("meetdatum").agg(
+            F.count("*").alias("fact_rows"), F.count_if(total).alias("total_rows"),
+            F.count_if(~total & category.isNotNull()).alias("category_rows"), F.count_if(category.isNull()).alias("no_category_rows")),
+        *(daily.groupBy("meetdatum").agg(F.sum("aantal_geleverde_tijdvakken").alias(name)) for name, daily in (
+            ("published_total", totals), ("published_category", by_category), ("published_quality", daily_quality))),
+    ]
+    names = [c for part in counts for c in part.columns if c != "meetdatum"]
+    rows = counts[0]
+    for part in counts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    sums = rows.groupBy("meetdatum").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names)).where("silver_rows > 0")
+    superseded = (F.col("silver_rows") - F.col("test_rows") - F.col("fact_rows")).alias("superseded_rows")
+    return sums.select("meetdatum", "silver_rows", "test_rows", superseded, *names[2:])
+
+
 def raw_counts(raw: DataFrame) -> DataFrame:
     """Raw row count and highest row number per batch."""
     return raw.groupBy("batch_id").agg(
@@ -424,3 +466,33 @@ WITH wide AS (
 SELECT id_meetlocatie, naam_meetlocatie, voorganger, opvolger, start_locatie_latitude, start_locatie_longitude, batch_id
 FROM ranked WHERE n = 1
 """
+
+REQUEST_COMPLETENESS_SQL = layer_sql(
+    """, requested AS (
+  SELECT DISTINCT aanvraag_id, cast(unnest(range(date_trunc('day', bron_periode_van::TIMESTAMP), bron_periode_tot::TIMESTAMP, INTERVAL 1 DAY)) AS DATE) AS d
+  FROM ingest_batches WHERE bron_periode_van < bron_periode_tot
+), delivered AS (
+  SELECT DISTINCT b.aanvraag_id, s.meetdatum AS d FROM silver s JOIN ingest_batches b USING (batch_id)
+), days AS (
+  SELECT r.aanvraag_id, r.d, e.d IS NULL AS missing FROM requested r LEFT JOIN delivered e ON r.aanvraag_id = e.aanvraag_id AND r.d = e.d
+)
+SELECT b.aanvraag_id, any_value(b.n) AS batches, any_value(b.l) AS loaded_batches, count(d.d) AS requested_days,
+       count(*) FILTER (WHERE NOT d.missing) AS delivered_days, count(*) FILTER (WHERE d.missing) AS missing_days,
+       min(d.d) FILTER (WHERE d.missing) AS first_missing, max(d.d) FILTER (WHERE d.missing) AS last_missing
+FROM (SELECT aanvraag_id, count(*) AS n, count(*) FILTER (WHERE status = 'loaded') AS l FROM ingest_batches
+      WHERE aanvraag_id IS NOT NULL GROUP BY aanvraag_id) b
+LEFT JOIN days d ON b.aanvraag_id = d.aanvraag_id GROUP BY b.aanvraag_id"""
+)
+
+LAYER_RECONCILIATION_SQL = layer_sql(
+    """SELECT s.meetdatum, count(*) AS silver_rows,
+  count(*) FILTER (WHERE s.bron_bestandsnaam = 'ndw_intensiteit_snelheid_test.csv') AS test_rows,
+  count(*) FILTER (WHERE s.bron_bestandsnaam IS DISTINCT FROM 'ndw_intensiteit_snelheid_test.csv' AND f.bronze_record_id IS NULL) AS superseded_rows,
+  count(f.bronze_record_id) AS fact_rows, count(*) FILTER (WHERE f.is_totaalverkeer) AS total_rows,
+  count(*) FILTER (WHERE NOT f.is_totaalverkeer AND f.voertuigcategorie IS NOT NULL) AS category_rows,
+  count(*) FILTER (WHERE f.bronze_record_id IS NOT NULL AND f.voertuigcategorie IS NULL) AS no_category_rows,
+  coalesce((SELECT cast(sum(aantal_geleverde_tijdvakken) AS BIGINT) FROM daily_totals d WHERE d.meetdatum IS NOT DISTINCT FROM s.meetdatum), 0) AS published_total,
+  coalesce((SELECT cast(sum(aantal_geleverde_tijdvakken) AS BIGINT) FROM daily_by_category d WHERE d.meetdatum IS NOT DISTINCT FROM s.meetdatum), 0) AS published_category,
+  coalesce((SELECT cast(sum(aantal_geleverde_tijdvakken) AS BIGINT) FROM daily_quality d WHERE d.meetdatum IS NOT DISTINCT FROM s.meetdatum), 0) AS published_quality
+FROM silver s LEFT JOIN fact f USING (bronze_record_id) GROUP BY s.meetdatum"""
+)

@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlake.functions.columns import calendar_columns, count_where, exact_mean, percentage, sum_where
+from roadlake.operators.plausibility import is_negative, is_number
 from roadlake.operators.sql import layer_sql
 
 DAILY_TOTAL_KEY = ("meetdatum", "id_meetlocatie", "ndw_index", "rijstrook_rijbaan")
 DAILY_CATEGORY_KEY = DAILY_TOTAL_KEY + ("voertuigcategorie",)
 
+DIRECTION_KEY = ("meetdatum", "id_meetlocatie", "rijrichting", "voertuigcategorie")
+DIRECTION_FIELDS = ("rijrichting", "spreiding_intensiteit", "spreiding_snelheid")
+
 DAILY_TOTAL_COLUMNS = (
     "meetdatum",
     "meetjaar",
@@ -158,6 +162,31 @@ def daily_by_category(fact: DataFrame) -> DataFrame:
     return _finish_means(agg).select(*DAILY_CATEGORY_COLUMNS)
 
 
+def direction_daily_kpis(fact: DataFrame) -> DataFrame:
+    """KPIs per date, site, driving direction and vehicle category, over all lanes and indexes.
+
+    ``fact`` carries the payload fields :data:`DIRECTION_FIELDS` as text; a spread
+    that is negative or no number counts as missing.
+    """
+    c = measure_conditions()
+
+    def spread(condition: Column, field: str) -> Column:
+        valid = condition & is_number(F.col(field)) & ~is_negative(F.col(field))
+        return F.when(valid, F.col(field).try_cast("decimal(24,12)"))
+
+    spreads = {"intensiteit": spread(c["flow"], "spreiding_intensiteit"), "snelheid": spread(c["speed"], "spreiding_snelheid")}
+    agg = fact.where(F.col("voertuigcategorie").isNotNull()).groupBy(*DIRECTION_KEY).agg(
+        F.count(F.lit(1)).alias("aantal_geleverde_tijdvakken"),
+        *filtered_measures(c),
+        *(F.sum(value).alias(f"_som_{name}_spreiding") for name, value in spreads.items()),
+        *(F.count(value).alias(f"_n_{name}_spreiding") for name, value in spreads.items()),
+    )
+    means = {f"gemiddelde_spreiding_{name}": exact_mean(F.col(f"_som_{name}_spreiding"), F.col(f"_n_{name}_spreiding")) for name in spreads}
+    return _finish_means(agg).withColumns(means).select(
+        *DIRECTION_KEY, "aantal_geleverde_tijdvakken", "som_uurintensiteit", "gemiddelde_uurintensiteit", "gemiddelde_snelheid_ongewogen",
+        "gemiddelde_snelheid_gewogen", *means, "dekking_intensiteit_pct", "dekking_snelheid_pct")
+
+
 def daily_quality(fact: DataFrame) -> DataFrame:
     """Network data-quality summary per date for total traffic.
 
@@ -187,3 +216,24 @@ def daily_quality(fact: DataFrame) -> DataFrame:
 DAILY_TOTALS_SQL = layer_sql("SELECT * FROM daily_totals")
 DAILY_BY_CATEGORY_SQL = layer_sql("SELECT * FROM daily_by_category")
 DAILY_QUALITY_SQL = layer_sql("SELECT * FROM daily_quality")
+DIRECTION_DAILY_KPIS_SQL = layer_sql(
+    """, texts AS (
+  SELECT m.*, nullif(trim(r.source_payload['rijrichting'], ' '), '') AS rijrichting,
+    CASE WHEN try_cast(trim(r.source_payload['spreiding_intensiteit'], ' ') AS DECIMAL(24,12)) >= 0
+         THEN cast(trim(r.source_payload['spreiding_intensiteit'], ' ') AS DECIMAL(24,12)) END AS sf,
+    CASE WHEN try_cast(trim(r.source_payload['spreiding_snelheid'], ' ') AS DECIMAL(24,12)) >= 0
+         THEN cast(trim(r.source_payload['spreiding_snelheid'], ' ') AS DECIMAL(24,12)) END AS ss
+  FROM measured m JOIN raw_once r USING (batch_id, source_row_number)
+)
+SELECT meetdatum, id_meetlocatie, rijrichting, voertuigcategorie, count(*) AS aantal_geleverde_tijdvakken,
+  sum(gem_intensiteit) FILTER (WHERE f_flow) AS som_uurintensiteit,
+  round(avg(gem_intensiteit) FILTER (WHERE f_flow), 6) AS gemiddelde_uurintensiteit,
+  round(avg(gem_snelheid) FILTER (WHERE f_speed), 6) AS gemiddelde_snelheid_ongewogen,
+  round(cast(sum(coalesce(gewogen_gem_snelheid, gem_snelheid) * waarnemingen_snelheid) FILTER (WHERE f_weighted) AS DOUBLE)
+        / cast(sum(waarnemingen_snelheid) FILTER (WHERE f_weighted) AS DOUBLE), 6) AS gemiddelde_snelheid_gewogen,
+  round(avg(sf) FILTER (WHERE f_flow), 6) AS gemiddelde_spreiding_intensiteit,
+  round(avg(ss) FILTER (WHERE f_speed), 6) AS gemiddelde_spreiding_snelheid,
+  cast((20000 * count(*) FILTER (WHERE f_flow) + count(*) FILTER (WHERE f_full)) // (2 * nullif(count(*) FILTER (WHERE f_full), 0)) / 100.0 AS DECIMAL(5,2)) AS dekking_intensiteit_pct,
+  cast((20000 * count(*) FILTER (WHERE f_speed) + count(*) FILTER (WHERE f_full)) // (2 * nullif(count(*) FILTER (WHERE f_full), 0)) / 100.0 AS DECIMAL(5,2)) AS dekking_snelheid_pct
+FROM texts WHERE voertuigcategorie IS NOT NULL GROUP BY meetdatum, id_meetlocatie, rijrichting, voertuigcategorie"""
+)

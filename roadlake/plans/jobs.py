@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.operators import analytics, approx, audits, dedup, graph, learning, metrics, quality, revisions
+from roadlake.operators import analytics, approx, audits, dedup, graph, kpis, learning, metrics, plausibility, quality, revisions, staging
 from roadlake.operators.staging import staging_view as _staging_view
 from roadlake.plans import build, incremental, ingest, store
 from roadlake.plans.layers import BUILD_ORDER, Layers, layers_for
@@ -220,6 +220,43 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.version_changes(_published(spark, data_dir, "silver_measurements"))
 
 
+def _graded_with(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Graded rows and the fact with further payload fields as text."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    silver = quality.silver_measurements(staging.staging_rows(inputs.raw, inputs.ledger, fields), fields)
+    return silver, dedup.latest_version(dedup.fact_rows(silver, dedup.FACT_COLUMNS + fields))
+
+
+def plausibility_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all plausibility tests; failing rows are written with the name of their test."""
+    silver, fact = _graded_with(spark, data_dir, plausibility.PAYLOAD_FIELDS)
+    failures = store.written(plausibility.failing_rows(silver, fact), "plausibility_failures")
+    return plausibility.plausibility_report(silver, fact, failures)
+
+
+def direction_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs per site, driving direction and vehicle category; written."""
+    _, fact = _graded_with(spark, data_dir, kpis.DIRECTION_FIELDS)
+    return store.written(kpis.direction_daily_kpis(fact), "direction_daily_kpis")
+
+
+def request_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requested dates of every export request have not been delivered."""
+    layers = layers_for(spark, data_dir)
+    return audits.request_completeness(layers.silver(), layers.inputs.ledger)
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of every layer per measurement date."""
+    names = ("silver_measurements", "hourly_fact", "daily_totals", "daily_by_category", "daily_quality")
+    return audits.layer_reconciliation(*(_published(spark, data_dir, name) for name in names))
+
+
+def neighbour_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flow of each site against the next site down the road."""
+    return analytics.neighbour_flow_balance(_published(spark, data_dir, "hourly_fact"), site_registry(spark, data_dir))
+
+
 def kpi_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published daily figures that each later delivery changed."""
     return revisions.kpi_revisions(_published(spark, data_dir, "silver_measurements"))

@@ -6,10 +6,10 @@ state. Grading is stateless, so it runs per micro-batch with the same column
 expressions as the batch layers. State differs per job:
 
 - the current fact keeps, per natural key, the best version seen so far in
-  Spark's state store (``applyInPandasWithState``) and emits a row only when a
-  better version arrives; the sink replaces the earlier version;
+  Spark's state store, by a plain streaming aggregation; the sink replaces the
+  earlier version;
 - daily totals keep their state in the written fact and daily tables: each
-  micro-batch re-ranks the touched dates and rebuilds their months, which
+  micro-batch re-ranks the touched dates and rebuilds their daily rows, which
   retracts superseded versions from the days they belonged to;
 - status counts are a plain streaming aggregation (every version counts);
 - windowed flow uses an event-time watermark and drops rows that arrive
@@ -18,13 +18,9 @@ expressions as the batch layers. State differs per job:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadlake.contract import RAW_SCHEMA
 from roadlake.functions.columns import is_total, minutes_between
@@ -33,9 +29,6 @@ from roadlake.plans import store
 from roadlake.plans.incremental import IncrementalLake
 from roadlake.session import prepare
 
-VERSION_STATE_SCHEMA = "t LONG, srn LONG, batch STRING"
-
-
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,38 +57,11 @@ def graded_stream(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     return quality.silver_measurements(staging.staging_rows(raw, ledger))
 
 
-def _better(a: tuple, b: tuple | None) -> bool:
-    """Version order: later registration, then higher row number, then higher batch id."""
-    if b is None:
-        return True
-    return (a[0], a[1], a[2]) > (b[0], b[1], b[2])
-
-
-def _keep_best(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best_row = None
-    best = tuple(state.get) if state.exists else None
-    improved = False
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            version = (int(row.version_micros), int(row.source_row_number), str(row.batch_id))
-            if _better(version, best):
-                best, best_row, improved = version, row, True
-    if improved:
-        state.update(best)
-        yield pd.DataFrame([best_row._asdict()]).drop(columns=["version_micros"])
-
-
 def current_fact_stream(graded: DataFrame) -> DataFrame:
-    """Per natural key, the best version seen so far; a row is emitted each time it improves."""
-    rows = dedup.fact_rows(graded).withColumn("version_micros", F.unix_micros("batch_ingestietijdstip"))
-    fact_schema = dedup.fact_rows(graded).schema
-    return rows.groupBy("gold_record_id").applyInPandasWithState(
-        _keep_best,
-        outputStructType=fact_schema,
-        stateStructType=VERSION_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """Per natural key, the best version seen so far; emitted each time the key gets a row."""
+    version = F.struct("batch_ingestietijdstip", "source_row_number", "batch_id")
+    best = dedup.fact_rows(graded).groupBy("gold_record_id").agg(F.max_by(F.struct(*dedup.FACT_COLUMNS), version).alias("row"))
+    return best.select("row.*")
 
 
 def run_raw_to_fact(spark: SparkSession, landing: str, ledger: DataFrame, work_folder: str) -> DataFrame:
