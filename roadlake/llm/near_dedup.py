@@ -135,7 +135,10 @@ def near_duplicates(docs: DataFrame, width: int = 2) -> DataFrame:
     crowded bucket are compared only if they share a rare shingle.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = written(keyed.mapInPandas(partial(_sign, width=width), f"doc_id long, {_SIGNATURE}"), "signatures")
+    # pandas turns longs beside a null into doubles, so ids travel as text.
+    named = keyed.withColumn("doc_id", F.col("doc_id").cast("string"))
+    signed = named.mapInPandas(partial(_sign, width=width), f"doc_id string, {_SIGNATURE}")
+    signed = written(signed.withColumn("doc_id", F.col("doc_id").cast("long")), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
         F.min(F.struct("n_shingles", "text_hash", "doc_id", "codes")).alias("first")
     ).select("node", "first.*")

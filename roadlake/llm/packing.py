@@ -9,12 +9,13 @@ import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadlake.llm.tokens import checksum, encode
 
 #: Ends of documents packed together. More save padding, fewer save memory and time.
 GROUP = 2048
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+PIECES = ("doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 def difference(sizes: list[int], bins: int) -> list[list[int]]:
@@ -116,12 +117,10 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) -> DataFram
         def table() -> pd.DataFrame:
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
             rows.clear()
-            return out.astype({"doc_id": "Int64"})
+            return out
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                doc_id = None if doc_id is pd.NA else int(doc_id)
-                ids = encode(tokenizer_path, [text])[0]
+            for doc_id, ids in zip(batch["doc_id"], encode(tokenizer_path, batch["text"]), strict=True):
                 full = len(ids) // capacity * capacity
                 for start in range(0, full, capacity):
                     rows.append((doc_id, start, capacity, checksum(ids[start : start + capacity]), len(ids), sequence, 0))
@@ -134,4 +133,6 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) -> DataFram
         pack_ends()
         yield table()
 
-    return docs.select("doc_id", "text").mapInPandas(run, PIECES)
+    # pandas turns longs beside a null into doubles, so ids travel as text.
+    named = docs.select(F.col("doc_id").cast("string"), "text")
+    return named.mapInPandas(run, PIECES).withColumn("doc_id", F.col("doc_id").cast("long"))

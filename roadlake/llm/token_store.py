@@ -22,7 +22,7 @@ from roadlake.llm.tokens import checksum, encode
 #: Ids after which a row is closed; the last document is always whole.
 ROW_IDS = 1 << 18
 _RANK_BITS = 512
-_ROW = "part int, part_start long, doc_ids array<long>, ends array<long>, levels array<struct<chunks:binary,more:binary,ranks:binary>>"
+_ROW = "part int, part_start long, doc_ids array<string>, ends array<long>, levels array<struct<chunks:binary,more:binary,ranks:binary>>"
 
 
 def encode_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -83,9 +83,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
             return out
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                held.append(encode(tokenizer_path, [text])[0])
-                doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
+            for doc_id, ids in zip(batch["doc_id"], encode(tokenizer_path, batch["text"]), strict=True):
+                held.append(ids)
+                doc_ids.append(doc_id)
                 ends.append((ends[-1] if ends else 0) + len(held[-1]))
                 if ends[-1] >= ROW_IDS:
                     yield row()
@@ -93,7 +93,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str) -> None:
             yield row()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(run, _ROW).write.parquet(folder)
+    # pandas turns longs beside a null into doubles, so ids travel as text.
+    ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(run, _ROW).write.parquet(folder)
 
 
 def read_documents(spark, folder: str) -> DataFrame:
@@ -112,10 +113,11 @@ def read_documents(spark, folder: str) -> DataFrame:
                 ids, ends = decode_levels(row.levels), np.asarray(row.ends, np.int64)
                 starts = np.concatenate([[0], ends[:-1]])
                 yield pd.DataFrame({
-                    "doc_id": pd.array([None if pd.isna(i) else int(i) for i in row.doc_ids], "Int64"),
+                    "doc_id": row.doc_ids,
                     "start": starts + row.part_start + before[row.part],
                     "n_tokens": ends - starts,
                     "ids_crc32": [checksum(ids[a:b]) for a, b in zip(starts, ends, strict=True)],
                 })
 
-    return rows.mapInPandas(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    read = rows.mapInPandas(run, "doc_id string, start long, n_tokens long, ids_crc32 long")
+    return read.withColumn("doc_id", F.col("doc_id").cast("long"))
