@@ -15,13 +15,22 @@ from roadlake.llm.storage import written
 from roadlake.session import ship_library
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` alone, with the other columns in one, so that a stage's own columns can't clash with them."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("set_aside"))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*(c if c in ("doc_id", "text") else F.col("set_aside").getField(c).alias(c) for c in columns))
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null texts included: they have no language."""
     ship_library(spark)
     model = language.train(docs)
     if not model.languages:
         return docs.where(language.has_letter(F.col("text")))
-    return language.identify(docs, model).where(F.size("lang_spans") > 0).select(docs.columns)
+    return _restored(language.identify(_set_aside(docs), model).where(F.size("lang_spans") > 0), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +52,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark, also with small edits."""
-    found = decontamination.benchmark_overlap(docs, jobs.table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("benchmark_items") == 0).select(docs.columns)
+    found = decontamination.benchmark_overlap(_set_aside(docs), jobs.table(spark, sf_dir, "benchmark"))
+    return _restored(found.where(F.size("benchmark_items") == 0), docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in brackets and bring ``n_chars`` up to date."""
-    cleaned = pii.redact(pii.find_personal_data(docs))
+    cleaned = _restored(pii.redact(pii.find_personal_data(_set_aside(docs))), docs.columns)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
