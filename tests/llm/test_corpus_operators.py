@@ -104,6 +104,25 @@ def test_pipeline_keeps_different_texts_with_null_or_shared_ids(spark):
     assert sorted(kept, key=str) == sorted(expected, key=str)
 
 
+def test_pipeline_keeps_large_ids_and_clashing_columns(spark, tmp_path):
+    """A whole run over made-up documents: ids above 2^53 beside a null, and columns named like those of the stages."""
+    rng = random.Random(6)
+    ids = [2**60 + 1, None, 2**60 + 3]
+    rows = [(i, " ".join(_words(rng, 30)), "en", "kept", "own", "mine", 7) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string, pii string, benchmark_items string, n_chars long")
+    benchmark = spark.createDataFrame([(1, " ".join(_words(rng, 30)))], "item_id long, text string")
+    for folder, table in (("full", docs), ("none", docs.limit(0))):
+        table.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        benchmark.write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    staged = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        staged = written(stage(spark, staged, f"{tmp_path}/full"), "stage")
+        assert staged.columns == docs.columns
+    assert {tuple(r)[:6] for r in staged.collect()} == {r[:6] for r in rows}
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, f"{tmp_path}/full").collect()} == set(ids)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_pipeline_keeps_texts_that_share_a_template(spark):
     rng = random.Random(8)
     template = _words(rng, 400)
