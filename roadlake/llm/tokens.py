@@ -14,8 +14,8 @@ import regex
 from tokenizers import Tokenizer
 
 END_ID = 0
-#: Words whose ids are kept between texts; the memory is emptied when full.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids are kept between texts. A full memory becomes the older one, from which words in use are taken over.
+KNOWN_WORDS = 600_000
 _LONGEST_KNOWN = 48
 _CHARACTERS_AT_ONCE = 1_000_000
 # Byte-level tokenizers never join a letter to another kind of character after it, nor anything to white space after it.
@@ -25,11 +25,11 @@ _INNER_SPACE = re.compile(r"\s \s")
 
 
 @lru_cache(maxsize=2)
-def load(path: str) -> tuple[Tokenizer, list[str], dict[str, bytes]]:
-    """A tokenizer, its special strings, and the ids of known words."""
+def load(path: str) -> tuple[Tokenizer, list[str], dict[str, bytes], dict[str, bytes]]:
+    """A tokenizer, its special strings, and the ids of known words in a newer and an older memory."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already share the cores
     tokenizer = Tokenizer.from_file(path)
-    return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], {}
+    return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()], {}, {}
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
@@ -62,12 +62,16 @@ def encode(path: str, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
 
 
 def _encode_together(path: str, texts: list[str]) -> Iterator[np.ndarray]:
-    tokenizer, special, known = load(path)
+    tokenizer, special, known, older = load(path)
     parts = [[text] if any(s in text for s in special) else _words(text) for text in texts]
     words = set().union(*parts)
     if len(known) + len(words) > KNOWN_WORDS:
+        older.clear()
+        older.update(known)
         known.clear()
-    new = [word for word in words if word not in known]
+    new = words.difference(known)
+    known.update({word: older[word] for word in new if word in older})
+    new = list(new.difference(older))
     known.update(zip(new, _ids(tokenizer, new), strict=True))
     end = struct.pack("<I", END_ID)
     for part in parts:
