@@ -29,7 +29,21 @@ _FRAME_WORDS = frozenset(
     "ad ads advert advertisement banner sponsor sponsored promo cookie cookies consent notice popup modal newsletter "
     "subscribe signup login nav navigation navbar menu breadcrumb breadcrumbs sidebar widget footer header masthead "
     "comment comments reply replies disqus share sharing social related recommended toolbar pagination pager".split())
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+# Words of a class or id that settle it: adverts, notices, reader comments, sign-ups, side bars and menus.
+_ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo cookie cookies consent gdpr notice notices "
+    "popup modal newsletter subscribe signup login comment comments reply replies disqus sidebar menu navbar breadcrumb "
+    "breadcrumbs".split())
+# Words of a state (``has-comments``, ``ad-free``), which say nothing about what a container holds.
+_STATE_WORDS = frozenset("no not has with without free open closed enabled disabled allowed accepted".split())
+# Words that add no subject to a heading: "Leave a reply", "Reader comments".
+_PLAIN_WORDS = frozenset(
+    "a an the to of from our your my us all add leave write post posts join latest new reader readers user users visitor "
+    "visitors section list box area block form wrapper container content policy settings".split())
+# A heading that repeats a name is short; an unclosed one is not searched to the end of the page.
+_OWN_HEADING = re.compile(
+    r"\s*(?:<(?:header|hgroup|div)\b[^<>]*>\s*)*<(h[1-6])\b[^<>]*>(.{0,1000}?)</\1\s*>", re.IGNORECASE | re.DOTALL)
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An article has a header of its own, which holds its title.
 _TITLE_WORDS = frozenset("header masthead".split())
@@ -96,6 +110,27 @@ class Block(NamedTuple):
     article: bool
 
 
+def _words(text: str) -> set[str]:
+    """Lower-cased words of a name or heading; ``commentList`` has two."""
+    return {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", text)}
+
+
+def _set_aside(attributes: str, page: str, at: int) -> bool:
+    """Whether the class or id of a container that opens before ``at`` names an advert, a notice or comments.
+
+    A name that repeats the section's own heading, such as ``modal-verbs``, is
+    about the subject of the text, unless the heading has no other subject.
+    """
+    names = [_words(n) for kind, *value in _ATTRIBUTE.findall(attributes) if kind.lower() != "role"
+             for n in "".join(value).split()]
+    names = [n for n in names if n & _ASIDE_WORDS and not n & _STATE_WORDS]
+    if not names:
+        return False
+    own = _OWN_HEADING.match(page, at)
+    heading = _words(re.sub(r"<[^>]*>", " ", own[2])) if own else set()
+    return any(not n <= heading or n <= _FRAME_WORDS | _ASIDE_WORDS | _PLAIN_WORDS for n in names)
+
+
 def _role(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
     """Whether a container is named like a frame, whether it is one, and whether it holds the article."""
     if tag in ("body", "html", *_MAIN_TAGS, *_HEADINGS):
@@ -113,6 +148,7 @@ def blocks(page: str) -> list[Block]:
     parts: list[tuple[str, bool]] = []
     open_tags: list[tuple[str, bool, bool, bool]] = []
     links = 0
+    aside = False  # in a paragraph that is an advert or a notice
 
     def close() -> None:
         text = " ".join(html.unescape("".join(p for p, _ in parts)).split())
@@ -120,7 +156,8 @@ def blocks(page: str) -> list[Block]:
             linked = sum(len(p.split()) for p, in_link in parts if in_link)
             words = len(text.split())
             tag, *roles = open_tags[-1] if open_tags else ("", False, False, False)
-            found.append(Block(text, words, min(1.0, linked / words), tag in _HEADINGS, *roles))
+            named, framed, article = roles
+            found.append(Block(text, words, min(1.0, linked / words), tag in _HEADINGS, named, framed or aside, article))
         parts.clear()
 
     at = 0
@@ -136,11 +173,16 @@ def blocks(page: str) -> list[Block]:
         if tag in _INLINE:
             continue
         close()
-        if tag in _VOID or tag == "p":
+        if tag in _VOID:
+            continue
+        aside = tag == "p" and not closing and _set_aside(token[4], page, at)
+        if tag == "p":
             continue
         if not closing:
             named, framed, article = open_tags[-1][1:] if open_tags else (False, False, False)
             naming, framing, main = _role(tag, token[4], article)
+            if tag not in ("body", "html", *_MAIN_TAGS, *_HEADINGS):
+                framing = framing or _set_aside(token[4], page, at)
             open_tags.append((tag, named or naming, framed or framing, article or main))
         else:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
@@ -189,7 +231,7 @@ def main_text(page: str | None) -> str:
         while isinstance(node, tuple):
             feature, limit, below, above = node
             node = below if row[feature] <= limit else above
-        if node:
+        if node and not block.framed:
             kept.append(block.text)
     return " ".join(kept)
 

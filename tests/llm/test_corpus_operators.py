@@ -251,6 +251,27 @@ def test_main_text_keeps_sections_named_like_a_frame():
         f"Networks By A. Writer Social structure {text} Related work {text} Widget API {text} {text}")
 
 
+@pytest.mark.parametrize("frame", [
+    '<div class="comments"><h3>3 comments</h3>{}</div>', '<section id="comments"><h2>Comments</h2>{}</section>',
+    '<div id="leave-a-reply"><h3>Leave a reply</h3>{}</div>', "<ol class=commentList><li>{}</li></ol>",
+    '<div class="cookie-notice">{}</div>', '<p class="notice">{}</p>', '<div class="box ad-slot"><div>{}</div></div>',
+    '<div class="sponsored"><h4>Offer</h4>{}</div>', "<aside>{}</aside>", '<div class="sidebar">{}</div>', "<form>{}</form>",
+])
+@pytest.mark.parametrize("size", [1, 60])
+def test_main_text_without_comments_notices_and_adverts_inside_an_article(frame, size):
+    own, other = "some words of a long paragraph " * 8, "what others have to say about it " * size
+    page = f"<article><h1>News</h1><p>{own}</p>{frame.format(other)}<p>{own}</p></article>"
+    assert html_text.main_text(page) == f"News {own.strip()} {own.strip()}"
+
+
+def test_main_text_keeps_sections_about_comments_and_notices():
+    long = "some words of a long paragraph " * 8
+    page = f"""<div class="post has-comments ad-free"><article><section id="notice-periods"><h2>Notice <i>periods</i></h2><p>{long}</p>
+    </section><section id="comments-on-the-draft"><h2>2. Comments on the draft</h2><p>{long}</p></section></article></div>"""
+    text = long.strip()
+    assert html_text.main_text(page) == f"Notice periods {text} 2. Comments on the draft {text}"
+
+
 def test_search_equals_scoring_every_document(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["w" + str(i) for i in range(60)], k=rng.randrange(1, 40))) for _ in range(300)]
@@ -322,6 +343,8 @@ def test_languages_of_mixed_and_odd_texts(spark, odd_docs, no_docs):
     odd = {r["doc_id"]: r["lang_pred"] for r in language.identify(odd_docs, model).collect()}
     assert [odd[i] for i in (1, 2, 3, 7)] == ["und"] * 4
     assert language.identify(no_docs, model).count() == 0
+    rare = spark.createDataFrame([(1, chr(0x32000 - 0x100), "s"), (2, chr(0x323A0), "s"), (3, "12 ?", "s")], TEXT)
+    assert [r["lang_pred"] == "und" for r in language.identify(rare, model).orderBy("doc_id").collect()] == [False, False, True]
 
 
 @pytest.mark.parametrize("ids", [[], [0], [255, 256, 65535, 65536, 2**32 - 1, 0], None])
