@@ -35,7 +35,7 @@ class Model(NamedTuple):
 def _alphabet() -> np.ndarray:
     """Lower-cased code point of every letter, 0 for all other characters."""
     table = np.zeros(0x110000, np.uint32)
-    for code in range(0x32000):
+    for code in range(len(table)):
         char = chr(code)
         if char.isalpha():
             lower = char.lower()
