@@ -13,7 +13,7 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){15,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
     "national_phone": r"(?<![0-9+()-])(?<!\+[0-9]{1,3}[\x20.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
@@ -21,12 +21,18 @@ PATTERNS = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 _PHONE_CONTEXT = r"(?i)\b(?:phone|tel|telefon|teléfono|téléphone|call|mobile|fax)\b"
 CONTEXT_CHARS = 40
+#: Matches whose positions are added up together.
+BLOCK = 256
 MIN_SCORE = 0.5
 _SPAN = "array<struct<start:int,end:int,found:string,score:double>>"
 
 
 def _placed(found: Column, gaps: Column) -> Column:
-    """Matches with their positions, from the lengths of the matches and of the gaps between them."""
+    """Matches with their positions, from the lengths of the matches and of the gaps between them.
+
+    Lengths are added up within blocks of matches and then over the blocks, so
+    that a text full of matches takes time in proportion to its length.
+    """
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -35,10 +41,26 @@ def _placed(found: Column, gaps: Column) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"), F.lit(1.0).alias("score"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
-                       lambda m, g: F.struct(m.alias("found"), g.alias("gap")))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, empty, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(_SPAN))
+    def block(first: Column) -> Column:
+        pairs = F.zip_with(F.slice(found, first, BLOCK), F.slice(gaps, first, F.least(F.lit(BLOCK), F.size(found) - first + 1)),
+                           lambda m, g: F.struct(m.alias("found"), g.alias("gap")))
+        return F.aggregate(pairs, empty, add)
+
+    def shift(state: Column, part: Column) -> Column:
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    def moved(part: Column, by: Column) -> Column:
+        return F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["found"].alias("found"), s["score"].alias("score")))
+
+    def joined(blocks: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.flatten(F.zip_with(blocks, F.aggregate(blocks, none, shift, lambda s: s["starts"]), moved))
+
+    # A one-element array names the blocks, so that they are computed once.
+    blocks = F.array(F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), block))
+    return F.when(F.size(found) > BLOCK, F.flatten(F.transform(blocks, joined))).when(
+        F.size(found) > 0, block(F.lit(1))["spans"]).otherwise(F.array().cast(_SPAN))
 
 
 def _digits(value: Column) -> Column:

@@ -156,6 +156,40 @@ def test_personal_data_in_long_runs(spark):
     assert kinds == {1: [], 2: [], 3: ["email"]}
 
 
+def _luhn(digits: str) -> bool:
+    doubled = [sum(divmod(2 * int(d), 10)) if i % 2 else int(d) for i, d in enumerate(reversed(digits))]
+    return sum(doubled) % 10 == 0
+
+
+def _plain_spans(text: str) -> list[tuple]:
+    """Base kinds by plain patterns, position by position."""
+    def digits(found: str) -> str:
+        return re.sub("[^0-9]", "", found)
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and _luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, valid) in rules.items()
+            for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    # Made-up numbers and addresses, valid and faulty, run together by random separators.
+    rng = random.Random(5)
+    parts = ["4539148803436467", "4539 1488 0343 6467", "4539-1488-0343-6468", "12", "7", "10.0.0.1", "300.1.1.1", "a@b.org", "@", "+",
+             "+49 (30) 1234567", "0000000000000000000", "x", "é", "\U0001f600", "1.2.3.4.5.6.7.8"]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", "  ", "-", ".", ",", "\n"]) for _ in range(rng.randrange(60)))
+             for _ in range(800)]
+    texts.append("a@b.org, 10.0.0.1 é " * 700)
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], TEXT)
+    for row in pii.find_personal_data(docs).collect():
+        base = [(s["kind"], s["start"], s["end"]) for s in row["pii"] if s["kind"] in pii.BASE_KINDS]
+        assert base == _plain_spans(texts[row["doc_id"]])
+
+
 def test_packing_is_a_partition_of_all_tokens(spark, odd_docs, no_docs):
     rng = random.Random(1)
     docs = odd_docs.union(spark.createDataFrame([(i, " ".join(_words(rng, i % 300)), "s") for i in range(10, 400)], TEXT))
