@@ -2,20 +2,22 @@
 data-error classifier.
 
 The forecast and the imputation models are sums and counts per group (a
-recency-weighted seasonal mean; a per-site least-squares line with an
-hour-of-day correction), so training is one partially pre-aggregated
+recency-weighted seasonal mean; a least-squares line per site and category
+with an hour-of-day correction), so training is one partially pre-aggregated
 shuffle however large a site is. The classifier is Spark ML logistic
 regression, trained with distributed gradient steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES = ("id_meetlocatie", "ndw_index", "rijstrook_rijbaan")
 
-# Weight of an observation halves every this many weeks before the series' last date.
+# Weight of an observation halves every this many weeks before the last delivered date.
 FORECAST_HALF_LIFE_WEEKS = 4.0
 FORECAST_DAYS = 7
 
@@ -29,52 +31,37 @@ def _hour_of_week(date_col: Column, hour_col: Column) -> Column:
 
 
 def flow_forecast(fact: DataFrame, days: int = FORECAST_DAYS, half_life_weeks: float = FORECAST_HALF_LIFE_WEEKS) -> DataFrame:
-    """Hourly total-flow forecast for the ``days`` days after each series' last delivered date.
+    """Hourly total-flow forecast of every series for the ``days`` days after the last delivered date.
 
     The model of a series is its recency-weighted mean flow per hour of the
     week, falling back to the hour of the day and then to the series mean
-    where an hour of the week was never observed.
+    where an hour of the week was never observed. The fact is aggregated once,
+    to at most 168 rows a series; the coarser levels are sums of those.
     """
-    total = fact.where(F.col("is_totaalverkeer") & F.col("meetdatum").isNotNull()).withColumn("_s", _series_key())
-    last = total.groupBy("_s", *SERIES).agg(F.max("meetdatum").alias("_last"))
-    train = (
-        total.where(F.col("is_volledig_uur") & F.col("intensiteit_bruikbaar"))
-        .join(last.select("_s", "_last"), "_s")
-        .withColumns(
-            {
-                "_how": _hour_of_week(F.col("meetdatum"), F.col("meetuur")),
-                "_w": F.pow(F.lit(0.5), F.datediff("_last", "meetdatum") / F.lit(7.0 * half_life_weeks)),
-                "_x": F.col("gem_intensiteit").cast("double"),
-            }
-        )
+    last = fact.agg(F.max("meetdatum")).scalar()
+    total = fact.where(F.col("is_totaalverkeer") & F.col("meetdatum").isNotNull()).select(
+        _series_key().alias("_s"), *SERIES,
+        _hour_of_week(F.col("meetdatum"), F.col("meetuur")).alias("_how"),
+        F.pow(F.lit(0.5), F.datediff(last, "meetdatum") / F.lit(7.0 * half_life_weeks)).alias("_w"),
+        F.when(F.col("is_volledig_uur") & F.col("intensiteit_bruikbaar"), F.col("gem_intensiteit").cast("double")).alias("_x"),
     )
+    observed = total.groupBy("_s", *SERIES, "_how").agg(
+        F.sum(F.col("_w") * F.col("_x")).alias("_wx"), F.sum(F.when(F.col("_x").isNotNull(), F.col("_w"))).alias("_w"), F.count("_x").alias("_n"))
+    week = observed.groupBy("_s").agg(*(F.first(c).alias(c) for c in SERIES)).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))).alias("_how"))
+    week = week.join(observed.drop(*SERIES), ["_s", "_how"], "left").withColumn("meetuur", (F.col("_how") % 24).cast("smallint"))
+    levels = {"hour_of_week": ["_s", "_how"], "hour_of_day": ["_s", "meetuur"], "series_mean": ["_s"]}
+    for name, keys in levels.items():
+        group = Window.partitionBy(*keys)
+        week = week.withColumns({
+            f"{name}_flow": F.try_divide(F.sum("_wx").over(group), F.sum("_w").over(group)), f"{name}_n": F.sum("_n").over(group)})
+    dates = F.sequence(F.date_add(last, F.lit(1)), F.date_add(last, F.lit(days)))
+    out = week.withColumn("_dates", dates).select(
+        "*", F.explode(F.filter("_dates", lambda d: F.weekday(d) == F.floor(F.col("_how") / 24))).alias("forecast_date"))
+
+    def first_known(value: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col(f"{n}_flow").isNotNull(), value(n)) for n in levels))
 
-    def level(keys: list[str], name: str) -> DataFrame:
-        return train.groupBy(*keys).agg(
-            F.try_divide(F.sum(F.col("_w") * F.col("_x")), F.sum("_w")).alias(f"{name}_flow"),
-            F.count(F.lit(1)).alias(f"{name}_n"),
-        )
-
-    by_week_hour = level(["_s", "_how"], "how")
-    by_hour = level(["_s", "meetuur"], "hod")
-    by_series = level(["_s"], "ser")
-
-    grid = last.select(
-        "_s",
-        *SERIES,
-        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_d"),
-        "_last",
-    ).select("_s", *SERIES, F.date_add("_last", F.col("_d")).alias("forecast_date"))
-    grid = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("meetuur"))
-    grid = grid.withColumn("meetuur", F.col("meetuur").cast("smallint")).withColumn(
-        "_how", _hour_of_week(F.col("forecast_date"), F.col("meetuur"))
-    )
-    out = grid.join(by_week_hour, ["_s", "_how"], "left").join(by_hour, ["_s", "meetuur"], "left").join(by_series, "_s", "left")
-    basis = (
-        F.when(F.col("how_flow").isNotNull(), "hour_of_week")
-        .when(F.col("hod_flow").isNotNull(), "hour_of_day")
-        .when(F.col("ser_flow").isNotNull(), "series_mean")
-    )
     return out.select(
         *SERIES,
         (F.col("forecast_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("meetuur").cast("int"))).alias(
@@ -82,57 +69,47 @@ def flow_forecast(fact: DataFrame, days: int = FORECAST_DAYS, half_life_weeks: f
         ),
         "forecast_date",
         "meetuur",
-        F.coalesce("how_flow", "hod_flow", "ser_flow").alias("forecast_flow"),
-        F.coalesce("how_n", "hod_n", "ser_n", F.lit(0)).cast("bigint").alias("training_hours"),
-        basis.alias("basis"),
+        first_known(lambda n: F.col(f"{n}_flow")).alias("forecast_flow"),
+        F.coalesce(first_known(lambda n: F.col(f"{n}_n")), F.lit(0)).cast("bigint").alias("training_hours"),
+        first_known(F.lit).alias("basis"),
     )
 
 
+def _speed_lines(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Per group the mean speed and the least-squares line of speed on flow."""
+    x, y = F.col("gem_intensiteit").cast("double"), F.col("gem_snelheid").cast("double")
+    sums = rows.groupBy(*keys).agg(
+        F.covar_pop(x, y).alias("_c"), F.var_pop(x).alias("_v"), F.avg(x).alias("_mx"), F.avg(y).alias(f"{prefix}_mean"))
+    slope = F.when(F.col("_v") > 0, F.try_divide(F.col("_c"), F.col("_v")))
+    return sums.select(*keys, f"{prefix}_mean", slope.alias(f"{prefix}_slope"),
+                       (F.col(f"{prefix}_mean") - slope * F.col("_mx")).alias(f"{prefix}_start"))
+
+
 def speed_imputation(fact: DataFrame) -> DataFrame:
     """Estimated speeds for hours whose flow is usable but whose speed is missing or unusable.
 
-    Per site a least-squares line of speed on flow is fitted on hours with both
-    measures usable, plus a mean residual per hour of the day. Sites without a
-    usable fit fall back to their mean speed, then to the network line.
+    Flows of vehicle categories are not comparable, so each site and category
+    has a least-squares line of speed on flow of its own, fitted on hours with
+    both measures usable, plus a mean residual per hour of the day. Without a
+    usable fit the mean speed of the site and category is taken, then the line
+    and the mean of the category over the network.
     """
     x, y = F.col("gem_intensiteit").cast("double"), F.col("gem_snelheid").cast("double")
-    both = fact.where(F.col("intensiteit_bruikbaar") & F.col("snelheid_bruikbaar"))
-
-    def fit(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-        agg = df.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias(f"{prefix}_n"),
-            F.covar_pop(x, y).alias("_c"),
-            F.var_pop(x).alias("_v"),
-            F.avg(x).alias("_mx"),
-            F.avg(y).alias(f"{prefix}_my"),
-        )
-        slope = F.when((F.col(f"{prefix}_n") >= 2) & (F.col("_v") > 0), F.try_divide(F.col("_c"), F.col("_v")))
-        agg = agg.withColumn(f"{prefix}_slope", slope).withColumn(
-            f"{prefix}_icpt", F.col(f"{prefix}_my") - F.col(f"{prefix}_slope") * F.col("_mx")
-        )
-        return agg.drop("_c", "_v", "_mx")
-
-    site_fit = fit(both, ["id_meetlocatie"], "site")
-    # The network line is one row of aggregates; its four numbers become literals.
-    net = fit(both.withColumn("_all", F.lit(1)), ["_all"], "net").first()
-    net_my = F.lit(net["net_my"] if net else None).cast("double")
-    net_slope = F.lit(net["net_slope"] if net else None).cast("double")
-    net_icpt = F.lit(net["net_icpt"] if net else None).cast("double")
-    line = F.col("site_icpt") + F.col("site_slope") * x
-    residual = both.join(site_fit, "id_meetlocatie").groupBy("id_meetlocatie", "meetuur").agg(
-        F.avg(y - line).alias("_res")
-    )
-    todo = fact.where(F.col("intensiteit_bruikbaar") & ~F.col("snelheid_bruikbaar"))
-    scored = todo.join(site_fit, "id_meetlocatie", "left").join(residual, ["id_meetlocatie", "meetuur"], "left")
-    site_line = line + F.coalesce(F.col("_res"), F.lit(0.0))
-    net_line = net_icpt + net_slope * x
-    estimate = F.coalesce(site_line, F.col("site_my"), net_line, net_my)
-    method = (
-        F.when(site_line.isNotNull(), "site_regression")
-        .when(F.col("site_my").isNotNull(), "site_mean")
-        .when(net_line.isNotNull(), "network_regression")
-        .when(net_my.isNotNull(), "network_mean")
-    )
+    # Rows without a category are one of their own.
+    rows = fact.where("intensiteit_bruikbaar").withColumn("_category", F.coalesce("voertuigcategorie", F.lit("")))
+    both = rows.where("snelheid_bruikbaar")
+    site, network = ["id_meetlocatie", "_category"], ["_category"]
+    own, shared = _speed_lines(both, site, "site"), _speed_lines(both, network, "network")
+    line = F.col("site_start") + F.col("site_slope") * x
+    by_hour = both.join(own, site).groupBy(*site, "meetuur").agg(F.avg(y - line).alias("_residual"))
+    scored = rows.where(~F.col("snelheid_bruikbaar")).join(own, site, "left").join(by_hour, [*site, "meetuur"], "left").join(
+        shared, network, "left")
+    estimates = {
+        "site_regression": line + F.coalesce("_residual", F.lit(0.0)),
+        "site_mean": F.col("site_mean"),
+        "network_regression": F.col("network_start") + F.col("network_slope") * x,
+        "network_mean": F.col("network_mean"),
+    }
     return scored.select(
         "gold_record_id",
         "id_meetlocatie",
@@ -142,8 +119,9 @@ def speed_imputation(fact: DataFrame) -> DataFrame:
         "start_meetperiode",
         "kwaliteitsstatus",
         "gem_intensiteit",
-        F.greatest(estimate, F.lit(0.0)).alias("imputed_snelheid"),
-        method.alias("method"),
+        F.when(F.coalesce(*estimates.values()).isNotNull(), F.greatest(F.coalesce(*estimates.values()), F.lit(0.0))).alias(
+            "imputed_snelheid"),
+        F.coalesce(*(F.when(e.isNotNull(), name) for name, e in estimates.items())).alias("method"),
     )
 
 

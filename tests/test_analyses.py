@@ -230,6 +230,47 @@ def test_flow_forecast_recovers_weekly_pattern(spark):
         assert math.isclose(r["forecast_flow"], expected, rel_tol=1e-9)
 
 
+def test_flow_forecast_starts_after_the_last_delivery_of_all_series(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [fact_row("old", None, t0 + dt.timedelta(hours=h), 10 + h % 24) for h in range(48)]
+    rows += [fact_row("new", "lane1", dt.datetime(2025, 3, 5, 7), 50), fact_row("none", "lane1", t0, 5, flow_ok=False)]
+    out = learning.flow_forecast(spark.createDataFrame(rows, FACT_DDL)).collect()
+    assert {r["forecast_date"] for r in out} == {dt.date(2025, 3, d) for d in range(6, 13)}
+    assert len({(r["id_meetlocatie"], r["forecast_start"]) for r in out}) == len(out) == 3 * 7 * 24
+    for r in out:
+        flow, basis, hours = {
+            "old": (10 + r["meetuur"], "hour_of_week" if r["forecast_date"].weekday() < 2 else "hour_of_day",
+                    1 if r["forecast_date"].weekday() < 2 else 2),
+            "new": (50, "hour_of_week" if r["forecast_start"] == dt.datetime(2025, 3, 12, 7) else
+                    "hour_of_day" if r["meetuur"] == 7 else "series_mean", 1),
+            "none": (None, None, 0),
+        }[r["id_meetlocatie"]]
+        assert r["forecast_flow"] == (None if flow is None else pytest.approx(flow))
+        assert (r["basis"], r["training_hours"]) == (basis, hours)
+
+
+def test_speed_imputation_beats_the_mean_per_category(spark):
+    # Cars slow down with their flow, lorries do not; every fifth speed is hidden.
+    rnd = random.Random(12)
+    lines = {"car": (120, -0.03), "lorry": (80, 0.0), None: (60, 0.01)}
+    rows, hidden, known = [], {}, []
+    for i in range(600):
+        category = rnd.choice(list(lines))
+        flow = rnd.randint(0, 2000)
+        speed = round(lines[category][0] + lines[category][1] * flow + rnd.uniform(-1, 1), 2)
+        row = fact_row("S1", "lane1", dt.datetime(2025, 1, 1) + dt.timedelta(hours=i), flow, speed, speed_ok=i % 5 > 0, category=category)
+        rows.append(row)
+        if i % 5:
+            known.append(speed)
+        else:
+            hidden[row[FACT_COLUMNS.index("gold_record_id")]] = speed
+    out = learning.speed_imputation(spark.createDataFrame(rows, FACT_DDL)).collect()
+    mean = sum(known) / len(known)
+    errors = [abs(r["imputed_snelheid"] - hidden[r["gold_record_id"]]) for r in out]
+    assert len(errors) == len(hidden)
+    assert sum(errors) / len(errors) < 2 < sum(abs(mean - s) for s in hidden.values()) / len(hidden)
+
+
 def test_speed_imputation_held_out(spark):
     rnd = random.Random(11)
     t0 = dt.datetime(2025, 1, 1)
