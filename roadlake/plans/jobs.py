@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.operators import analytics, approx, audits, dedup, graph, kpis, learning, metrics, plausibility, quality, revisions, staging
+from roadlake.operators import (
+    analytics, approx, audits, dedup, graph, kpis, learning, metrics, plausibility, quality, revisions, road_events, source_checks, staging,
+)
 from roadlake.operators.staging import staging_view as _staging_view
 from roadlake.plans import build, incremental, ingest, store
 from roadlake.plans.layers import BUILD_ORDER, Layers, layers_for
@@ -257,6 +259,27 @@ def neighbour_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.neighbour_flow_balance(_published(spark, data_dir, "hourly_fact"), site_registry(spark, data_dir))
 
 
+def traffic_jams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow hours joined over time and along the road into jams."""
+    return road_events.traffic_jams(_published(spark, data_dir, "hourly_fact"), site_registry(spark, data_dir))
+
+
+def yearly_flow_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic growth per site and year over the hours measured in both years."""
+    return road_events.yearly_flow_growth(_published(spark, data_dir, "hourly_fact"))
+
+
+def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrence, filling, type, range and codes of every delivered field."""
+    inputs = read_inputs(prepare(spark), data_dir)
+    return source_checks.field_profile(inputs.raw, inputs.ledger)
+
+
+def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each batch around the clock changes."""
+    return source_checks.clock_change_audit(_published(spark, data_dir, "silver_measurements"))
+
+
 def kpi_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published daily figures that each later delivery changed."""
     return revisions.kpi_revisions(_published(spark, data_dir, "silver_measurements"))

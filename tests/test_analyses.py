@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadlake.operators import analytics, approx, graph, learning
+from roadlake.operators import analytics, approx, graph, learning, road_events
 from roadlake.operators.dedup import FACT_COLUMNS
 
 FACT_DDL = (
@@ -215,6 +215,53 @@ def test_long_chain_components(spark):
     assert {r["component_size"] for r in out} == {n}
 
 
+def _plain_jams(rows, neighbours):
+    """Jams hour by hour: spread from one slow hour to the next until nothing is added."""
+    speeds = {}
+    for site, start, speed in rows:
+        speeds.setdefault((site, start), []).append(speed)
+    speeds = {k: round(sum(v) / len(v), 6) for k, v in speeds.items()}
+    slow = {}
+    for site in {s for s, _ in speeds}:
+        own = sorted(v for (s, _), v in speeds.items() if s == site)
+        usual = own[math.ceil(len(own) / 2) - 1]
+        slow.update({k: v for k, v in speeds.items() if k[0] == site and v < 0.8 * usual - 1e-9})
+    jams, left = [], set(slow)
+    while left:
+        jam, todo = set(), [left.pop()]
+        while todo:
+            site, start = node = todo.pop()
+            jam.add(node)
+            near = {(site, start + dt.timedelta(hours=h)) for h in (-1, 1)}
+            near |= {(b if a == site else a, start) for a, b in neighbours if site in (a, b)}
+            todo += near & left
+            left -= near
+        first, site = min((start, site) for site, start in jam)
+        jams.append((first, site, max(s for _, s in jam), len({s for s, _ in jam}), len(jam), min(slow[n] for n in jam)))
+    return sorted(jams)
+
+
+def test_traffic_jams_equal_a_plain_search(spark):
+    rnd = random.Random(21)
+    sites = [f"S{i}" for i in range(6)]
+    fact, rows = [], []
+    for site in sites:
+        for hour in range(150):
+            for lane in ("lane1", "lane2")[: rnd.randint(0, 2)]:
+                start = dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour, minutes=30 * (rnd.random() < 0.1))
+                speed = rnd.choice([30, 79, 80, 100, 100, 100, 120])
+                fact.append(fact_row(site, lane, start, 10, speed))
+                rows.append((site, start, speed))
+    fact.append(fact_row(None, "lane1", dt.datetime(2025, 1, 1), 10, 1))
+    # S4 and S5 stand alone; the first link is given from both ends, and S3 names itself.
+    registry = [("S0", None, "S1"), ("S1", "S0", "S2"), ("S3", "S2", "S3"), ("S4", None, None), ("S5", None, "unknown")]
+    table = spark.createDataFrame(registry, "id_meetlocatie string, voorganger string, opvolger string")
+    found = road_events.traffic_jams(spark.createDataFrame(fact, FACT_DDL), table).collect()
+    expected = _plain_jams(rows, [("S0", "S1"), ("S1", "S2"), ("S2", "S3")])
+    assert sorted((*r[:5], float(r[5])) for r in found) == expected
+    assert max(r["sites"] for r in found) > 1
+
+
 def test_flow_forecast_recovers_weekly_pattern(spark):
     t0 = dt.datetime(2025, 1, 6)  # a Monday
     rows = []
