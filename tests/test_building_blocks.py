@@ -147,3 +147,23 @@ def test_rule_checks_fail_on_seeded_faults(spark):
     raw = spark.createDataFrame([("b1", 2, {"a": "1"}), ("zz", 2, {"a": "1"})], "batch_id string, source_row_number bigint, source_payload map<string,string>")
     res = {(r["test"], r["column_name"]): r["failures"] for r in checks.run_checks("raw_records", raw, parents={"ingest_batches": ledger}).collect()}
     assert res[("relationship", "batch_id")] == 1
+
+
+def test_fact_by_date_splits_a_crowded_date_and_keeps_every_key(spark, odd, monkeypatch):
+    silver = Layers(spark, read_inputs(spark, odd), f"{spark.sparkContext.getCheckpointDir()}/by-date-{uuid.uuid4().hex}").silver()
+    monkeypatch.setattr(dedup, "ROWS_PER_DATE_PART", 5)
+    by_date, plain = dedup.hourly_fact_by_date(silver), dedup.hourly_fact(silver)
+    assert by_date.schema == plain.schema
+    assert by_date.exceptAll(plain).isEmpty() and plain.exceptAll(by_date).isEmpty()
+
+
+def test_layers_shuffle_no_derived_columns(spark, odd):
+    inputs = read_inputs(spark, odd)
+    layers = Layers(spark, inputs, f"{spark.sparkContext.getCheckpointDir()}/narrow-{uuid.uuid4().hex}")
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    for relation, derived in (("silver_measurements", "bronze_record_id"), ("hourly_fact", "gold_record_id")):
+        plan = layers.plan(relation)._jdf.queryExecution().optimizedPlan().toString()
+        above, below = plan.split("RepartitionByExpression", 1)
+        assert f"AS {derived}" in above and f"AS {derived}" not in below
+        assert "RebalancePartitions" not in plan
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
