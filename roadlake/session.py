@@ -23,6 +23,12 @@ _PLAN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Measurements take about ten times their shuffled size in memory. Many small
+    # partitions, merged up to this size, let a task sort its rows without spilling.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "800",
+    # The virtual machine compiles methods of up to 8000 bytes only; wide projections in longer ones are interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
