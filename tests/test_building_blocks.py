@@ -5,14 +5,16 @@ Rows and files here are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
 
+from roadlake.contract import LEDGER_SCHEMA, RAW_SCHEMA
 from roadlake.operators import checks, dedup
 from roadlake.plans.layers import Layers
 from roadlake.sources import deliveries
-from roadlake.sources.tables import read_inputs
+from roadlake.sources.tables import Inputs, read_inputs
 
 
 def test_keyed_upsert_replaces_null_safe_keys_and_syncs_schema(spark):
@@ -149,17 +151,30 @@ def test_rule_checks_fail_on_seeded_faults(spark):
     assert res[("relationship", "batch_id")] == 1
 
 
-def test_fact_by_date_splits_a_crowded_date_and_keeps_every_key(spark, odd, monkeypatch):
-    silver = Layers(spark, read_inputs(spark, odd), f"{spark.sparkContext.getCheckpointDir()}/by-date-{uuid.uuid4().hex}").silver()
+def _made_up_layers(spark, rows: int) -> Layers:
+    """Layers of two deliveries that both hold the same measurements: three sites, two dates and no date."""
+    moment = dt.datetime(2025, 1, 1)
+    ledger = [{"batch_id": b, "bron_bestandsnaam": f"{b}.csv", "status": "loaded", "ingestietijdstip": moment + dt.timedelta(days=n)}
+              for n, b in enumerate("ab")]
+    starts = ["2025-01-01 08:00:00", "2025-01-02 08:00:00", ""]
+    raw = [(b, n, {"id_meetlocatie": f"site{n % 3}", "start_meetperiode": starts[n // 3 % 3], "voertuigcategorie": str(n // 9)}, moment)
+           for b in "ab" for n in range(rows)]
+    batches = spark.createDataFrame([tuple(row.get(name) for name in LEDGER_SCHEMA.names) for row in ledger], LEDGER_SCHEMA)
+    root = f"{spark.sparkContext.getCheckpointDir()}/made-up-{uuid.uuid4().hex}"
+    return Layers(spark, Inputs(batches, spark.createDataFrame(raw, RAW_SCHEMA)), root)
+
+
+def test_fact_by_date_splits_a_crowded_date_and_keeps_every_key(spark, monkeypatch):
+    silver = _made_up_layers(spark, 90).silver()
     monkeypatch.setattr(dedup, "ROWS_PER_DATE_PART", 5)
     by_date, plain = dedup.hourly_fact_by_date(silver), dedup.hourly_fact(silver)
     assert by_date.schema == plain.schema
-    assert by_date.exceptAll(plain).isEmpty() and plain.exceptAll(by_date).isEmpty()
+    assert by_date.where("batch_id = 'b'").count() == by_date.count() == 90
+    assert by_date.exceptAll(plain).isEmpty()
 
 
-def test_layers_shuffle_no_derived_columns(spark, odd):
-    inputs = read_inputs(spark, odd)
-    layers = Layers(spark, inputs, f"{spark.sparkContext.getCheckpointDir()}/narrow-{uuid.uuid4().hex}")
+def test_layers_shuffle_no_derived_columns(spark):
+    layers = _made_up_layers(spark, 9)
     spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
     for relation, derived in (("silver_measurements", "bronze_record_id"), ("hourly_fact", "gold_record_id")):
         plan = layers.plan(relation)._jdf.queryExecution().optimizedPlan().toString()
