@@ -4,9 +4,11 @@ Files arrive as a stream of (object_key, content, modified_at) rows: either
 from the ``binaryFile`` source over a landing folder, or from a table of
 object notifications that carries the bytes. The stream source records in
 its checkpoint which input it has handed out, so a restarted query never
-hands a file out twice. Each micro-batch runs the bronze load; that load is
-idempotent per object path, so a micro-batch replayed after a failure finds
-its files already registered and skips or resumes them.
+hands a file out twice. Each micro-batch runs the bronze load over the files
+that have arrived, up to a number of bytes, so the fixed cost of a load doesn't
+grow with the number of files. That load is idempotent per object path: a
+micro-batch replayed after a failure finds its files already registered and
+skips or resumes them.
 
 Spark's file sources do not list zero-byte objects, so an empty delivery is
 only seen through a notification table.
@@ -14,7 +16,7 @@ only seen through a notification table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +33,9 @@ BINARY_FILE_SCHEMA = T.StructType(
     ]
 )
 
+#: Stored bytes of arrived files that one micro-batch takes.
+BATCH_BYTES = 256 * 1024**2
+
 ACTION_SCHEMA = T.StructType(
     [
         T.StructField("object_key", T.StringType()),
@@ -40,7 +45,7 @@ ACTION_SCHEMA = T.StructType(
 )
 
 
-def landing_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def landing_files(spark: SparkSession, landing: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream of (object_key, content, modified_at) for files arriving below ``landing``.
 
     The object key is the path relative to the landing folder.
@@ -52,7 +57,7 @@ def landing_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .load(landing)
     )
     return stream.select(
@@ -62,11 +67,21 @@ def landing_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -
     )
 
 
-def notified_files(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def notified_files(spark: SparkSession, folder: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """A stream of (object_key, content, modified_at) rows from Parquet notification files."""
     from roadlake.contract import DELIVERY_SCHEMA
 
-    return spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(DELIVERY_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
+
+def _in_turns(files: DataFrame) -> list[DataFrame]:
+    """The files of a micro-batch, those of one object path in turns, oldest first."""
+    deliveries = files.groupBy("object_key").count().agg(F.max("count")).first()[0] or 0
+    if deliveries <= 1:
+        return [files]
+    order = Window.partitionBy("object_key").orderBy("modified_at", F.sha2("content", 256))
+    numbered = files.withColumn("_turn", F.row_number().over(order))
+    return [numbered.where(F.col("_turn") == turn).drop("_turn") for turn in range(1, deliveries + 1)]
 
 
 def run_file_ingest(
@@ -86,13 +101,11 @@ def run_file_ingest(
 
     def each_batch(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        files = batch.select("object_key", "content", "modified_at")
-        result = ingest.bronze_ingest(session, files, layer, f"{work_folder}/epoch_{epoch:08d}")
-        store.write_table(
-            result.select("object_key", "action", F.lit(epoch).cast("bigint").alias("epoch")).coalesce(1),
-            actions_path,
-            append=True,
-        )
+        for turn, files in enumerate(_in_turns(batch.select("object_key", "content", "modified_at"))):
+            admitted = ingest.load_files(session, files, layer, f"{work_folder}/epoch_{epoch:08d}/{turn:04d}", by_arrival=True)
+            if turn == 0:  # holds every path; the first action is the one reported
+                actions = admitted.select("object_key", "action", F.lit(epoch).cast("bigint").alias("epoch"))
+                store.write_table(actions.coalesce(1), actions_path, append=True)
 
     query = (
         files.writeStream.foreachBatch(each_batch)
