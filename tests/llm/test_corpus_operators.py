@@ -5,9 +5,11 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
+from collections import Counter
 from urllib.parse import urljoin
 
 import numpy as np
@@ -320,6 +322,42 @@ def test_search_equals_scoring_every_document(spark):
     assert [r["query_id"] for r in found] == [0] * 5 and found[0]["doc_id"] == 0
 
 
+def test_search_over_many_shards_and_query_blocks_equals_plain_bm25(spark, monkeypatch):
+    monkeypatch.setattr(search, "QUERIES", 7)
+    monkeypatch.setattr(search, "SHARD", 50)
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices(["w" + str(int(n**1.5)) for n in range(80)], range(80, 0, -1), k=rng.randrange(1, 60))) for i in range(400)}
+    texts |= {1000 + i: texts[i] for i in range(0, 400, 9)}
+    counts = {i: Counter(text.split()) for i, text in texts.items()}
+    uses, mean = Counter(w for c in counts.values() for w in c), sum(c.total() for c in counts.values()) / len(counts)
+
+    def score(query, doc):
+        length = 1.2 * (0.25 + 0.75 * counts[doc].total() / mean)
+        return sum(n * math.log(1 + (len(texts) - uses[w] + 0.5) / (uses[w] + 0.5)) * counts[doc][w] * 2.2 / (counts[doc][w] + length)
+                   for w, n in counts[query].items())
+
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], TEXT).repartition(5)
+    asked = docs.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
+    found = {(r["query_id"], r["rank"]): (r["doc_id"], round(r["score"], 6)) for r in search.search(docs, asked, 5).collect()}
+    for query in (i for i in texts if i % 20 == 0):
+        best = sorted((-round(score(query, doc), 9), doc) for doc in texts)[:5]
+        assert [found[query, n] for n in range(1, 6)] == [(doc, round(-s, 6)) for s, doc in best]
+
+
+def test_blocks_below_the_best_scores_change_no_answer():
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices([f"{part // 640}w{i}" for i in range(40)] + ["all"], k=30)) for part in range(6400)]
+    index = search.build_index(list(range(6400)), texts, 30.0)
+    asked = [np.array(sorted(search.terms_of(texts[i])), np.int64) for i in range(0, 6400, 400)]
+    first, terms = np.cumsum([0, *map(len, asked)]), np.concatenate(asked)
+    together = dict(search.best_documents(index, search.Questions(list(range(len(asked))), first, terms, np.ones(len(terms))), 4))
+    for number, mine in enumerate(asked):
+        every = search.top_k(index, mine, np.ones(len(mine)), 6400)
+        assert together[number] == every[:4]
+        better = dict(search.best_documents(index, search.Questions([0], np.array([0, len(mine)]), mine, np.ones(len(mine))), 4, np.array([every[1][0]])))
+        assert better[0][:2] == every[:2]
+
+
 def test_url_rules_and_aliases(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "bad.com", "/x/"), Rule("block", "net", "/es/")]
     pages = spark.createDataFrame([
