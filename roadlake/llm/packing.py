@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
+from operator import add
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,27 +26,37 @@ def difference(sizes: list[int], bins: int) -> list[list[int]]:
     with the largest spread are merged, the fullest bins of one with the
     emptiest of the other, until one is left.
     """
-    heap = []
-    for item, size in enumerate(sizes):
-        loads = np.zeros(bins, np.int64)
-        loads[-1] = size
-        heap.append((-size, item, loads, [None] * (bins - 1) + [(item,)]))
+    # A partition is kept as its filled bins, lightest first.
+    heap = [(-size, item, [size], [(item,)]) for item, size in enumerate(sizes)]
     heapq.heapify(heap)
     serial = len(sizes)
     while len(heap) > 1:
-        _, _, one, held_one = heapq.heappop(heap)
-        _, _, two, held_two = heapq.heappop(heap)
-        loads = one + two[::-1]
-        order = np.argsort(loads, kind="stable")
-        held = [a if b is None else b if a is None else (a, b) for a, b in zip(held_one, reversed(held_two), strict=True)]
-        loads = loads[order]
-        heapq.heappush(heap, (int(loads[0] - loads[-1]), serial, loads, [held[i] for i in order]))
+        _, _, loads, held = heapq.heappop(heap)
+        _, _, other, other_held = heapq.heappop(heap)
+        shared = len(loads) + len(other) - bins
+        if shared <= 0 and len(other) == 1:
+            at = bisect_left(loads, other[0])
+            loads.insert(at, other[0])
+            held.insert(at, other_held[0])
+        else:
+            shared = max(shared, 0)
+            other, other_held = other[::-1], other_held[::-1]
+            alone = len(other) - shared
+            loads = other[:alone] + list(map(add, loads[:shared], other[alone:])) + loads[shared:]
+            held = other_held[:alone] + list(zip(held[:shared], other_held[alone:], strict=True)) + held[shared:]
+            order = sorted(range(len(loads)), key=loads.__getitem__)
+            loads, held = [loads[i] for i in order], [held[i] for i in order]
+        lightest = loads[0] if len(loads) == bins else 0
+        heapq.heappush(heap, (lightest - loads[-1], serial, loads, held))
         serial += 1
-    return [_flat(h) for h in heap[0][3]] if heap else []
+    if not heap:
+        return []
+    held = heap[0][3]
+    return [[] for _ in range(bins - len(held))] + [_flat(h) for h in held]
 
 
-def _flat(held: tuple | None) -> list[int]:
-    items, stack = [], [held] if held is not None else []
+def _flat(held: tuple) -> list[int]:
+    items, stack = [], [held]
     while stack:
         part = stack.pop()
         if isinstance(part, tuple):

@@ -9,6 +9,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from urllib.parse import urljoin
 
@@ -192,6 +193,15 @@ def test_personal_data_equals_plain_patterns(spark):
         assert base == _plain_spans(texts[row["doc_id"]])
 
 
+def test_bins_that_stay_empty_take_no_memory_in_every_merge():
+    tracemalloc.start()
+    bins = packing.difference(list(range(1, 101)), 100_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(bins) == 100_000 and bins[-100:] == [[i] for i in range(100)]
+    assert peak < 50_000_000
+
+
 def test_packing_is_a_partition_of_all_tokens(spark, odd_docs, no_docs):
     rng = random.Random(1)
     docs = odd_docs.union(spark.createDataFrame([(i, " ".join(_words(rng, i % 300)), "s") for i in range(10, 400)], TEXT))
